@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.keys import reverse_time_key
+from cellar.functions import keys
 from cellar.functions.text import padded_number
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, render_compact_time
 from cellar.operators import calls as ops
@@ -93,7 +93,7 @@ def lost_call_collisions(spark: SparkSession, tables_dir: str, zone: str = DEFAU
 def reverse_time_key(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The call key of every storable delivery: ``seq, rowkey``."""
     keyed = ops.keyed_deliveries(read_table(spark, tables_dir, "call_records").select("seq", "pnum", "date"), zone)
-    return keyed.select("seq", reverse_time_key("pnum", "ms").alias("rowkey"))
+    return keyed.select("seq", keys.reverse_time_key("pnum", "ms").alias("rowkey"))
 
 
 def compact_time_to_millis_job(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
