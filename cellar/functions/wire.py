@@ -15,7 +15,7 @@ bundle operators run in executors through ``mapInArrow``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.common import ColumnOrName, col
@@ -49,7 +49,8 @@ def varint_hex(n: ColumnOrName, max_bytes: int = 5) -> Column:
 
 
 def _hex_length(h: Column) -> Column:
-    return F.shiftright(F.length(h), 1)
+    # Hex text is ASCII, so its byte length is its character count; halve it for the bytes it encodes.
+    return F.shiftright(F.octet_length(h), 1)
 
 
 def length_delimited_hex(key_hex: str, payload_hex: Column) -> Column:
@@ -57,6 +58,28 @@ def length_delimited_hex(key_hex: str, payload_hex: Column) -> Column:
     return F.concat(F.lit(key_hex), varint_hex(_hex_length(payload_hex)), payload_hex)
 
 
+def with_call_hex(df: DataFrame, fields=CALL_FIELDS, out: str = "call_hex") -> DataFrame:
+    """Add ``out``: hex of the length-delimited call entry of each row; NULL if a field is NULL.
+
+    Built in stages (field bytes, call body, entry) so each intermediate is
+    computed once per row in generated code, rather than repeated inside the
+    varint expressions that measure it.
+    """
+    tmp = [f"__hex_{i}" for i in range(len(fields))]
+    for t, f in zip(tmp, fields):
+        df = df.withColumn(t, F.hex(F.encode(col(f), "UTF-8")))
+    body = F.concat(*[length_delimited_hex(k, F.col(t)) for k, t in zip(CALL_FIELD_KEYS, tmp)])
+    df = df.withColumn("__body", body)
+    df = df.withColumn(out, length_delimited_hex(BUNDLE_CALL_KEY, F.col("__body")))
+    return df.drop(*tmp, "__body")
+
+
+def bundle_from_hex(entries: ColumnOrName) -> Column:
+    """Bundle bytes from an ordered array of call-entry hex strings; NULL if any entry is NULL."""
+    entries = col(entries)
+    return F.when(~F.exists(entries, lambda e: e.isNull()), F.unhex(F.array_join(entries, "")))
+
+
 def call_hex(dnum: ColumnOrName, date: ColumnOrName, length: ColumnOrName,
              type_: ColumnOrName) -> Column:
     """Hex of one call body: the four string fields in order; NULL if any is NULL."""
@@ -68,10 +91,11 @@ def call_hex(dnum: ColumnOrName, date: ColumnOrName, length: ColumnOrName,
 
 
 def encode_calls(calls: ColumnOrName) -> Column:
-    """Bundle bytes of an ``array<struct<dnum,date,length,type>>`` of calls.
+    """Bundle bytes of an ``array<struct<dnum,date,length,type>>`` column, in list order.
 
     NULL when the list is NULL or any call has a NULL field; ``''`` fields and an
-    empty list are fine.  Calls are written in list order.
+    empty list are fine.  This list-level form evaluates inside a lambda; bulk
+    jobs use :func:`with_call_hex` on rows before grouping instead.
     """
     calls = col(calls)
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from cellar.functions.common import any_not_null
 from cellar.functions.keys import call_key, day_key, first_part, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
-from cellar.functions.wire import CALL_FIELDS, VALID, encode_calls, parse_bundle
+from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
 from cellar.operators.calls import CALL_CELLS, keyed_deliveries
 
 CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
@@ -155,7 +155,7 @@ def reduce_and(conds):
 def day_lists(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Group calls by ``(pnum, day)`` into lists in ascending ``seq``: ``rowkey, pnum, day, calls``."""
     entry = F.struct("seq", *CALL_CELLS)
-    grouped = calls.groupBy("pnum", "day").agg(F.array_sort(F.collect_list(entry)).alias("calls"))
+    grouped = calls.groupBy("pnum", "day").agg(F.sort_array(F.collect_list(entry)).alias("calls"))
     return grouped.select(
         day_key("pnum", "day", zone).alias("rowkey"),
         "pnum",
@@ -171,15 +171,34 @@ def bundle_calls_by_day(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     return day_lists(usable_calls(records, zone), zone)
 
 
-def encode_bundles(lists: DataFrame) -> DataFrame:
-    """Encode each list of calls: ``rowkey, n_calls, dayPhone`` (NULL if a call has a NULL field)."""
-    return lists.select("rowkey", F.size("calls").cast("int").alias("n_calls"), encode_calls("calls").alias("dayPhone"))
+def day_bundles(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Encode calls grouped by ``(pnum, day)`` in ascending ``seq``: ``rowkey, n_calls, dayPhone``.
+
+    Each call's wire entry is built on its own row first; the group only sorts
+    and concatenates entries.  ``dayPhone`` is NULL when a call has a NULL field.
+    """
+    entries = with_call_hex(calls).groupBy("pnum", "day").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "call_hex"))).alias("entries")
+    )
+    return entries.select(
+        day_key("pnum", "day", zone).alias("rowkey"),
+        F.size("entries").cast("int").alias("n_calls"),
+        bundle_from_hex(F.transform("entries", lambda e: e["call_hex"])).alias("dayPhone"),
+    )
+
+
+def encode_bundles(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Encode each subscriber-day list of the feed: ``rowkey, n_calls, dayPhone``.
+
+    The lists are those of :func:`bundle_calls_by_day`; a list holding a call
+    with a NULL field encodes to NULL.
+    """
+    return day_bundles(usable_calls(records, zone), zone)
 
 
 def store_day_bundles(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Bundle rows from the raw feed: ``rowkey, dayPhone``; incomplete calls are set aside."""
-    lists = day_lists(usable_calls(records, zone, complete_only=True), zone)
-    return lists.select("rowkey", encode_calls("calls").alias("dayPhone"))
+    return day_bundles(usable_calls(records, zone, complete_only=True), zone).select("rowkey", "dayPhone")
 
 
 def incomplete_calls(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -218,16 +237,16 @@ def migrate_calls_to_bundles(phone: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     complete = reduce_and([F.col(c).isNotNull() for c in CALL_CELLS])
     rows = _with_key_time(phone.where(F.col("dayPhone").isNull() & complete).select("rowkey", *CALL_CELLS), zone)
     rows = rows.where(F.col("pnum").isNotNull() & F.col("day").isNotNull())
-    grouped = rows.groupBy("pnum", "day").agg(
-        F.sort_array(F.collect_list(F.struct("rowkey", *CALL_CELLS)), asc=False).alias("calls")
+    grouped = with_call_hex(rows).groupBy("pnum", "day").agg(
+        F.sort_array(F.collect_list(F.struct("rowkey", "call_hex")), asc=False).alias("entries")
     )
     lists = grouped.select(
         day_key("pnum", "day", zone).alias("rowkey"),
-        F.transform("calls", lambda c: F.struct(*[c[f].alias(f) for f in CALL_CELLS])).alias("calls"),
+        bundle_from_hex(F.transform("entries", lambda e: e["call_hex"])).alias("dayPhone"),
+        F.size("entries").cast("int").alias("n_calls"),
     )
     existing = phone.where(F.col("dayPhone").isNotNull()).select("rowkey")
-    todo = lists.join(existing, on="rowkey", how="left_anti")
-    return todo.select("rowkey", encode_calls("calls").alias("dayPhone"), F.size("calls").cast("int").alias("n_calls"))
+    return lists.join(existing, on="rowkey", how="left_anti")
 
 
 def unbundle_to_call_rows(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -30,7 +30,7 @@ def bundle_calls_by_day(spark: SparkSession, tables_dir: str, zone: str = DEFAUL
 
 def encode_bundles(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Encode every subscriber-day list of the feed: ``rowkey, n_calls, dayPhone``."""
-    return ops.encode_bundles(ops.bundle_calls_by_day(_records(spark, tables_dir), zone))
+    return ops.encode_bundles(_records(spark, tables_dir), zone)
 
 
 def store_day_bundles(spark: SparkSession, tables_dir: str, target: str | None = None,
