@@ -34,8 +34,8 @@ def _valid(lines: DataFrame, n: int = 4) -> DataFrame:
     return with_fields(lines).where((F.col("n_fields") == n) & (F.col("fields")[0] != ""))
 
 
-def rejected_lines(lines: DataFrame, n: int = 4) -> DataFrame:
-    """Every line the import drops: ``file_name, line_no, value, n_fields, reason``.
+def rejected_lines(lines: DataFrame, n: int = 4, keep=()) -> DataFrame:
+    """Every line the import drops: ``*keep, file_name, line_no, value, n_fields, reason``.
 
     ``field_count`` when the line does not have ``n`` fields, ``empty_key`` when
     it does but the first is empty.
@@ -48,7 +48,7 @@ def rejected_lines(lines: DataFrame, n: int = 4) -> DataFrame:
         with_fields(lines)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "value", F.col("n_fields").cast("int").alias("n_fields"), "reason")
+        .select(*keep, "file_name", "line_no", "value", F.col("n_fields").cast("int").alias("n_fields"), "reason")
     )
 
 
