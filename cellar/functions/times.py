@@ -2,13 +2,16 @@
 
 Call records carry their start time as 14 digits of local wall-clock time.
 These helpers turn such text into epoch milliseconds for a named zone and back
-into local dates, without depending on the session time zone: parsing goes
-through ``try_make_timestamp`` with an explicit zone and rendering through
-``from_utc_timestamp`` on the instant.
+into local dates, without depending on the session time zone: parsing uses an
+explicit zone (integer arithmetic for fixed offsets, ``try_make_timestamp``
+for region zones) and rendering goes through ``from_utc_timestamp`` on the
+instant.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +29,22 @@ def _digits(s: Column, start: int, length: int) -> Column:
 
 def is_compact_time(s: ColumnOrName) -> Column:
     """True when ``s`` is exactly 14 ASCII digits (not yet a calendar check)."""
-    return F.coalesce(col(s).rlike(r"^[0-9]{14}$"), F.lit(False))
+    return F.coalesce(col(s).rlike(r"^[0-9]{14}\z"), F.lit(False))
+
+
+def fixed_offset_millis(zone: str) -> int | None:
+    """Offset in milliseconds of a fixed-offset zone id (``+08:00``, ``UTC+8``, ``Z``), else None."""
+    z = zone.strip()
+    if z.upper() in ("Z", "UTC", "GMT", "UT"):
+        return 0
+    m = re.fullmatch(r"(?:UTC|GMT|UT)?([+-])(\d{1,2})(?::?(\d{2}))?(?::?(\d{2}))?", z, flags=re.IGNORECASE)
+    if not m:
+        return None
+    sign = -1 if m.group(1) == "-" else 1
+    hours, minutes, seconds = int(m.group(2)), int(m.group(3) or 0), int(m.group(4) or 0)
+    if hours > 18 or minutes > 59 or seconds > 59:
+        return None
+    return sign * ((hours * 60 + minutes) * 60 + seconds) * 1000
 
 
 def compact_time_to_millis(s: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
@@ -34,20 +52,20 @@ def compact_time_to_millis(s: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
 
     NULL unless ``s`` is exactly 14 ASCII digits naming a real calendar time
     (no rolling over of 30 February, month 13, hour 24 or second 60) at or after
-    1970-01-01 00:00:00 UTC.
+    1970-01-01 00:00:00 UTC.  For a fixed-offset zone the wall-clock time is
+    built zone-free and the offset subtracted; a region zone (with
+    daylight-saving rules) goes through ``try_make_timestamp``.
     """
     s = col(s)
-    second = _digits(s, 13, 2)
-    ts = F.try_make_timestamp(
-        _digits(s, 1, 4),
-        _digits(s, 5, 2),
-        _digits(s, 7, 2),
-        _digits(s, 9, 2),
-        _digits(s, 11, 2),
-        second,
-        F.lit(zone),
-    )
-    ms = F.unix_millis(ts)
+    year, month, day = _digits(s, 1, 4), _digits(s, 5, 2), _digits(s, 7, 2)
+    hour, minute, second = _digits(s, 9, 2), _digits(s, 11, 2), _digits(s, 13, 2)
+    offset = fixed_offset_millis(zone)
+    if offset is not None:
+        local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+        seconds = F.unix_date(F.to_date(local)).cast("bigint") * 86_400 + hour * 3600 + minute * 60 + second
+        ms = seconds * 1000 - F.lit(offset)
+    else:
+        ms = F.unix_millis(F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(zone)))
     ok = is_compact_time(s) & (second < 60) & (ms >= 0)
     return F.when(ok, ms)
 

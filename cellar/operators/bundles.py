@@ -23,7 +23,7 @@ from cellar.functions.common import any_not_null
 from cellar.functions.keys import call_key, day_key, first_part, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
 from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
-from cellar.operators.calls import CALL_CELLS, keyed_deliveries
+from cellar.operators.calls import CALL_CELLS, keyed_deliveries, with_call_key
 
 CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
 
@@ -135,14 +135,18 @@ def bundled_calls_for_requests(requests: DataFrame, phone: DataFrame) -> DataFra
 
 
 def usable_calls(records: DataFrame, zone: str = DEFAULT_ZONE, complete_only: bool = False) -> DataFrame:
-    """Distinct deliveries with a subscriber and a valid date, plus their local ``day``.
+    """Deliveries with a subscriber and a valid date, plus their local ``day``.
 
-    With ``complete_only`` a delivery must also have all four call fields.
+    Replayed deliveries are not removed here: the grouping that follows
+    collects a set, and a replay is an identical element, so the duplicates go
+    in the same aggregation (partially, before the shuffle) instead of in a
+    separate full shuffle.  With ``complete_only`` a delivery must also have all
+    four call fields.
     """
-    calls = keyed_deliveries(records.select("seq", "pnum", *CALL_CELLS), zone)
+    calls = with_call_key(records.select("seq", "pnum", *CALL_CELLS), zone).where(F.col("reason").isNull())
     if complete_only:
         calls = calls.where(reduce_and([F.col(c).isNotNull() for c in CALL_CELLS]))
-    return calls.withColumn("day", F.substring("date", 1, 8))
+    return calls.drop("reason").withColumn("day", F.substring("date", 1, 8))
 
 
 def reduce_and(conds):
@@ -155,7 +159,7 @@ def reduce_and(conds):
 def day_lists(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Group calls by ``(pnum, day)`` into lists in ascending ``seq``: ``rowkey, pnum, day, calls``."""
     entry = F.struct("seq", *CALL_CELLS)
-    grouped = calls.groupBy("pnum", "day").agg(F.sort_array(F.collect_list(entry)).alias("calls"))
+    grouped = calls.groupBy("pnum", "day").agg(F.sort_array(F.collect_set(entry)).alias("calls"))
     return grouped.select(
         day_key("pnum", "day", zone).alias("rowkey"),
         "pnum",
@@ -178,7 +182,7 @@ def day_bundles(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     and concatenates entries.  ``dayPhone`` is NULL when a call has a NULL field.
     """
     entries = with_call_hex(calls).groupBy("pnum", "day").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "call_hex"))).alias("entries")
+        F.sort_array(F.collect_set(F.struct("seq", "call_hex"))).alias("entries")
     )
     return entries.select(
         day_key("pnum", "day", zone).alias("rowkey"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.common import any_not_null
-from cellar.functions.keys import MAX_LONG, call_key, key_millis, key_subscriber
+from cellar.functions.keys import MAX_LONG, call_key, key_millis, key_subscriber, reverse_time_key
 from cellar.functions.text import call_detail_line, call_short_line
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis
 from cellar.operators.cells import latest_cells
@@ -44,7 +44,7 @@ def with_call_key(deliveries: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             "reason",
             F.when(no_subscriber, F.lit(NO_SUBSCRIBER)).when(F.col("ms").isNull(), F.lit(BAD_DATE)),
         )
-        .withColumn("rowkey", F.when(F.col("reason").isNull(), call_key("pnum", "date", zone)))
+        .withColumn("rowkey", F.when(F.col("reason").isNull(), reverse_time_key("pnum", "ms")))
     )
 
 
