@@ -104,21 +104,29 @@ def period_bounds(pnum, from_date, to_date, zone: str = DEFAULT_ZONE):
     return low, high
 
 
-def calls_in_period(phone: DataFrame, pnum: str, from_date: str, to_date: str, *,
-                    type_: str | None = None, zone: str = DEFAULT_ZONE,
-                    keep_missing_type: bool = True) -> DataFrame:
-    """One subscriber's stored calls in ``(from, to]``, numbered newest first.
+def period_rows(phone: DataFrame, pnum: str, from_date: str, to_date: str, *,
+                type_: str | None = None, zone: str = DEFAULT_ZONE,
+                keep_missing_type: bool = True) -> DataFrame:
+    """One subscriber's stored call rows started in ``(from, to]``, unordered.
 
     The bounds fold to literal keys, so the key range is pushed into the Parquet
     scan.  With ``type_``, also keep only keys starting with ``pnum`` and rows
     whose type equals it (or is absent, unless ``keep_missing_type`` is off).
-    Returns ``rowkey, dnum, date, length, type, pos``.
+    Invalid bounds give no rows.
     """
     low, high = period_bounds(F.lit(pnum), F.lit(from_date), F.lit(to_date), zone)
     rows = phone.where((F.col("rowkey") >= low) & (F.col("rowkey") < high))
     if type_ is not None:
         rows = rows.where(prefix_predicate(pnum) & value_predicate("type", type_, keep_missing_type))
-    rows = call_rows(rows).select("rowkey", *CALL_CELLS)
+    return call_rows(rows).select("rowkey", *CALL_CELLS)
+
+
+def calls_in_period(phone: DataFrame, pnum: str, from_date: str, to_date: str, *,
+                    type_: str | None = None, zone: str = DEFAULT_ZONE,
+                    keep_missing_type: bool = True) -> DataFrame:
+    """:func:`period_rows` numbered newest first: ``rowkey, dnum, date, length, type, pos``."""
+    rows = period_rows(phone, pnum, from_date, to_date, type_=type_, zone=zone,
+                       keep_missing_type=keep_missing_type)
     return with_position(rows, ["rowkey"], name="pos", dtype="int")
 
 
