@@ -30,41 +30,47 @@ CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
 _RAW_CALL = T.StructType([T.StructField(f, T.BinaryType()) for f in CALL_FIELDS])
 
 
-def _parser(keep: Sequence[str], bundle: str):
-    """The ``mapInArrow`` function: parse each bundle of each Arrow batch."""
+# Bundles parsed per output batch; a bundle can hold hundreds of calls, so output batches are
+# cut well below Spark's input batch size to bound the memory of each one.
+PARSE_SLICE_ROWS = 1024
 
-    def run(batches: Iterator):
+
+def _parser(keep: Sequence[str], bundle: str, slice_rows: int = PARSE_SLICE_ROWS):
+    """The ``mapInArrow`` function: parse the bundles of each Arrow batch, slice by slice."""
+
+    def parse_slice(batch):
         import pyarrow as pa
 
+        statuses, counts, offsets, valid = [], [], [0], []
+        values = ([], [], [], [])
+        for blob in batch.column(bundle).to_pylist():
+            status, calls = parse_bundle(blob)
+            statuses.append(status)
+            if calls is None:
+                counts.append(None)
+                valid.append(False)
+            else:
+                counts.append(len(calls))
+                valid.append(True)
+                for call in calls:
+                    for i in range(4):
+                        values[i].append(call[i])
+            offsets.append(len(values[0]))
+        struct = pa.StructArray.from_arrays([pa.array(v, type=pa.binary()) for v in values], names=list(CALL_FIELDS))
+        lists = pa.ListArray.from_arrays(
+            pa.array(offsets, type=pa.int32()), struct, mask=pa.array([not v for v in valid])
+        )
+        columns = [batch.column(k) for k in keep] + [
+            pa.array(statuses, type=pa.string()),
+            pa.array(counts, type=pa.int32()),
+            lists,
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=[*keep, "status", "n_calls", "calls"])
+
+    def run(batches: Iterator):
         for batch in batches:
-            blobs = batch.column(bundle).to_pylist()
-            statuses, counts, offsets, valid = [], [], [0], []
-            values = ([], [], [], [])
-            for blob in blobs:
-                status, calls = parse_bundle(blob)
-                statuses.append(status)
-                if calls is None:
-                    counts.append(None)
-                    valid.append(False)
-                else:
-                    counts.append(len(calls))
-                    valid.append(True)
-                    for call in calls:
-                        for i in range(4):
-                            values[i].append(call[i])
-                offsets.append(len(values[0]))
-            struct = pa.StructArray.from_arrays(
-                [pa.array(v, type=pa.binary()) for v in values], names=list(CALL_FIELDS)
-            )
-            lists = pa.ListArray.from_arrays(
-                pa.array(offsets, type=pa.int32()), struct, mask=pa.array([not v for v in valid])
-            )
-            columns = [batch.column(k) for k in keep] + [
-                pa.array(statuses, type=pa.string()),
-                pa.array(counts, type=pa.int32()),
-                lists,
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "status", "n_calls", "calls"])
+            for start in range(0, batch.num_rows, slice_rows):
+                yield parse_slice(batch.slice(start, slice_rows))
 
     return run
 

@@ -54,3 +54,20 @@ def test_round_trip(calls):
     status, parsed = parse_bundle(encode_bundle(calls))
     assert status == VALID
     assert [tuple(v.decode("utf-8") for v in c) for c in parsed] == calls
+
+
+def test_parser_cuts_batches_into_slices():
+    import pyarrow as pa
+
+    from cellar.operators.bundles import _parser
+
+    blobs = [G, None and G, G + G, b"", G[:-3]]
+    blobs[1] = bytes.fromhex("0a030a0131")
+    batch = pa.RecordBatch.from_arrays([pa.array(["a", "b", "c", "d", "e"]), pa.array(blobs, type=pa.binary())],
+                                       names=["rowkey", "dayPhone"])
+    out = list(_parser(["rowkey"], "dayPhone", slice_rows=2)([batch]))
+    assert [b.num_rows for b in out] == [2, 2, 1]
+    table = pa.Table.from_batches(out).to_pydict()
+    assert table["status"] == ["valid", "invalid", "valid", "valid", "corrupt"]
+    assert table["n_calls"] == [1, None, 2, 0, None]
+    assert [len(c) if c is not None else None for c in table["calls"]] == [1, None, 2, 0, None]
