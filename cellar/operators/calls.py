@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellar.functions.common import any_not_null
 from cellar.functions.keys import MAX_LONG, call_key, key_millis, key_subscriber, reverse_time_key
 from cellar.functions.text import call_detail_line, call_short_line
-from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis
+from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, local_day
 from cellar.operators.cells import latest_cells
 from cellar.operators.ordering import with_position
 from cellar.operators.scan import prefix_predicate, value_predicate
@@ -203,3 +203,24 @@ def merge_calls(phone: DataFrame, calls: DataFrame) -> DataFrame:
         F.col("p.dayPhone").alias("dayPhone"),
     )
 
+
+
+def subscriber_day_summary(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per subscriber and local day of the stored call rows: call counts and total length.
+
+    Returns ``pnum, day, n_calls, n_outgoing, n_incoming, total_length``;
+    ``type`` ``'1'`` is outgoing and ``'0'`` incoming (other types count only in
+    ``n_calls``), and ``total_length`` sums the lengths that are plain decimal
+    numbers.  The grouping is partial, so a busy subscriber's day is combined
+    map-side; days come from the time in each key, not from the ``date`` cell.
+    """
+    rows = call_rows(phone).select(
+        key_subscriber("rowkey").alias("pnum"), local_day(key_millis("rowkey"), zone).alias("day"), "type", "length"
+    ).where(F.col("pnum").isNotNull() & F.col("day").isNotNull())
+    length = F.when(F.col("length").rlike(r"^[0-9]{1,18}\z"), F.col("length").cast("bigint"))
+    return rows.groupBy("pnum", "day").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count(F.when(F.col("type") == "1", 1)).alias("n_outgoing"),
+        F.count(F.when(F.col("type") == "0", 1)).alias("n_incoming"),
+        F.coalesce(F.sum(length), F.lit(0)).alias("total_length"),
+    )

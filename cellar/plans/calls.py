@@ -115,3 +115,8 @@ def format_padded(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE
 def format_call_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored call in the detailed and the short listing layout."""
     return ops.format_call_lines(read_table(spark, tables_dir, "phone"))
+
+
+def subscriber_day_summary(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per subscriber and local day of the stored calls: counts by direction and total length."""
+    return ops.subscriber_day_summary(read_table(spark, tables_dir, "phone"), zone)

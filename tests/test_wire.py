@@ -61,8 +61,7 @@ def test_parser_cuts_batches_into_slices():
 
     from cellar.operators.bundles import _parser
 
-    blobs = [G, None and G, G + G, b"", G[:-3]]
-    blobs[1] = bytes.fromhex("0a030a0131")
+    blobs = [G, bytes.fromhex("0a030a0131"), G + G, b"", G[:-3]]
     batch = pa.RecordBatch.from_arrays([pa.array(["a", "b", "c", "d", "e"]), pa.array(blobs, type=pa.binary())],
                                        names=["rowkey", "dayPhone"])
     out = list(_parser(["rowkey"], "dayPhone", slice_rows=2)([batch]))
