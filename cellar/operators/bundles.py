@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellar.functions.common import any_not_null
+from cellar.functions.common import all_not_null, all_of, any_not_null
 from cellar.functions.keys import call_key, day_key, first_part, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
 from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
@@ -140,28 +140,22 @@ def bundled_calls_for_requests(requests: DataFrame, phone: DataFrame) -> DataFra
     )
 
 
-def usable_calls(records: DataFrame, zone: str = DEFAULT_ZONE, complete_only: bool = False) -> DataFrame:
+def usable_calls(records: DataFrame, zone: str = DEFAULT_ZONE, complete_only: bool = False,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Deliveries with a subscriber and a valid date, plus their local ``day``.
 
     Replayed deliveries are not removed here: the grouping that follows
     collects a set, and a replay is an identical element, so the duplicates go
     in the same aggregation (partially, before the shuffle) instead of in a
     separate full shuffle.  With ``complete_only`` a delivery must also have all
-    four call fields.
+    four call fields.  ``keep`` names further columns to carry along.
     """
-    calls = with_call_key(records.select("seq", "pnum", *CALL_CELLS), zone).where(F.col("reason").isNull())
+    calls = with_call_key(records.select("seq", "pnum", *CALL_CELLS, *keep), zone).where(F.col("reason").isNull())
     if complete_only:
-        calls = calls.where(reduce_and([F.col(c).isNotNull() for c in CALL_CELLS]))
+        calls = calls.where(all_not_null(*CALL_CELLS))
     return calls.drop("reason").withColumn("day", F.substring("date", 1, 8))
 
 
-def reduce_and(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def day_lists(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Group calls by ``(pnum, day)`` into lists in ascending ``seq``: ``rowkey, pnum, day, calls``."""
     entry = F.struct("seq", *CALL_CELLS)
@@ -214,7 +208,7 @@ def store_day_bundles(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
 def incomplete_calls(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Storable deliveries that a bundle cannot hold because a call field is NULL."""
     calls = keyed_deliveries(records.select("seq", "pnum", *CALL_CELLS), zone)
-    return calls.where(~reduce_and([F.col(c).isNotNull() for c in CALL_CELLS])).select("seq", "pnum", *CALL_CELLS)
+    return calls.where(~all_not_null(*CALL_CELLS)).select("seq", "pnum", *CALL_CELLS)
 
 
 PHONE_COLUMNS = ("rowkey", "name", "age", "dnum", "date", "length", "type", "dayPhone")
@@ -244,7 +238,7 @@ def migrate_calls_to_bundles(phone: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     Uses rows with no ``dayPhone`` and all four call cells; calls go oldest first
     (descending key).  Returns ``rowkey, dayPhone, n_calls``.
     """
-    complete = reduce_and([F.col(c).isNotNull() for c in CALL_CELLS])
+    complete = all_not_null(*CALL_CELLS)
     rows = _with_key_time(phone.where(F.col("dayPhone").isNull() & complete).select("rowkey", *CALL_CELLS), zone)
     rows = rows.where(F.col("pnum").isNotNull() & F.col("day").isNotNull())
     grouped = with_call_hex(rows).groupBy("pnum", "day").agg(
@@ -303,7 +297,7 @@ def reconcile_bundles_with_calls(phone: DataFrame, zone: str = DEFAULT_ZONE) ->
         *[F.col(k).alias(f"r_{k}") for k in ("rowkey", *CALL_FIELDS)], "r"
     )
     keys = ["rowkey", *CALL_FIELDS]
-    cond = reduce_and([F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys])
+    cond = all_of(*[F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys])
     both = in_bundle.join(in_rows, on=cond, how="full_outer").select(
         F.coalesce(F.col("rowkey"), F.col("r_rowkey")).alias("rowkey"),
         F.coalesce(F.col("b"), F.lit(0)).alias("b"),
