@@ -226,12 +226,15 @@ def bundle_sink_batch(folded: DataFrame, batch_id: int, store: str, zone: str =
         folded.unpersist()
 
 
-def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
-                       retention_ms: int = DEFAULT_RETENTION_MS,
-                       arrival_delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Keep the day bundles at ``store`` current over everything available in ``stream``, then stop.
-
-    The feed is read in arrival order; a delivery arriving more than
+def start_bundle_calls_with_state(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+                                  retention_ms: int = DEFAULT_RETENTION_MS,
+                                  arrival_delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """Keep the day bundles at ``store`` current with per-day state, over everything available, then stop.
+
+    A batch reads and rewrites only the subscriber-days it touches, at the cost
+    of a Python call per touched subscriber-day; for feeds where re-reading the
+    touched days (:func:`start_bundle_calls`) costs more than that.  The feed is
+    read in arrival order; a delivery arriving more than
     ``arrival_delay`` behind the latest arrival is taken for a replay of one
     already folded and skipped.
     """
@@ -246,6 +249,50 @@ def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str
     )
 
 
+def bundle_batch(batch: DataFrame, batch_id: int, store: str, zone: str = DEFAULT_ZONE) -> None:
+    """Add one micro-batch of deliveries to the day bundles at ``store``.
+
+    Complete calls are appended to ``store/calls`` (partitioned by day); every
+    subscriber-day the batch touches is then rebuilt from all its stored calls,
+    in ``seq`` order, and appended to ``store/bundles`` as version ``batch_id``.
+    Only the touched days' partitions of the entry log are read.
+    """
+    spark = batch.sparkSession
+    calls = bundle_entries(batch, zone).drop("arrived_at").persist()
+    try:
+        append_batch(calls, f"{store}/calls", partition_by=["day"])
+        # The calendar days one batch touches: a handful, even with calls days late.
+        days = [r["day"] for r in calls.select("day").distinct().collect()]
+        if not days:
+            return
+        touched = calls.select("pnum", "day").distinct()
+        stored = (
+            read_log(spark, f"{store}/calls", BUNDLE_CALL_SCHEMA)
+            .where(F.col("day").isin(days))
+            .join(touched, on=["pnum", "day"], how="left_semi")
+        )
+        bundles = stored.groupBy("pnum", "day").agg(
+            F.sort_array(F.collect_set(F.struct("seq", "call_hex"))).alias("entries")
+        ).select(
+            day_key("pnum", "day", zone).alias("rowkey"),
+            bundle_from_hex(F.transform("entries", lambda e: e["call_hex"])).alias("dayPhone"),
+            F.lit(batch_id).cast("bigint").alias("version"),
+        )
+        append_batch(bundles, f"{store}/bundles")
+    finally:
+        calls.unpersist()
+
+
+def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
+    """Keep the day bundles at ``store`` current over everything available in ``stream``, then stop.
+
+    Each batch appends its calls to the entry log and rebuilds the bundles of
+    the subscriber-days it touches from the log, so a late call rewrites its
+    day's bundle and a replay changes nothing.
+    """
+    return _start(stream, lambda df, batch_id: bundle_batch(df, batch_id, store, zone), checkpoint, "bundle_calls")
+
+
 def read_bundles(spark: SparkSession, store: str) -> DataFrame:
     """The current day bundles, the latest version of each key: ``rowkey, dayPhone``."""
     log = read_log(spark, f"{store}/bundles", BUNDLE_LOG_SCHEMA)

@@ -44,20 +44,27 @@ def test_stream_load_calls_equals_batch(spark, tmp_path):
     assert sorted(r["seq"] for r in stream_calls.read_call_quarantine(spark, store).collect()) == [3, 8]
 
 
-def test_stream_bundles_equal_batch_with_state(spark, tmp_path):
+def test_stream_bundles_equal_batch(spark, tmp_path):
     store = str(tmp_path / "store")
     run_in_two_sittings(spark, tmp_path, lambda s, c: stream_calls.start_bundle_calls(s, store, c))
     batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
     assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
 
 
+def test_stream_bundles_equal_batch_with_state(spark, tmp_path):
+    store = str(tmp_path / "store")
+    run_in_two_sittings(spark, tmp_path, lambda s, c: stream_calls.start_bundle_calls_with_state(s, store, c))
+    batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
+    assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
+
+
 def test_stream_bundles_rebuild_days_whose_state_was_let_go(spark, tmp_path):
     store = str(tmp_path / "store")
     # No retention and no arrival delay: day 20250101 expires after the first sitting, so its late
     # call in the second sitting finds no state and the day is rebuilt from the entry log.
     run_in_two_sittings(
         spark, tmp_path,
-        lambda s, c: stream_calls.start_bundle_calls(s, store, c, retention_ms=0, arrival_delay="0 seconds"),
+        lambda s, c: stream_calls.start_bundle_calls_with_state(s, store, c, retention_ms=0, arrival_delay="0 seconds"),
     )
     batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
     assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
