@@ -23,9 +23,10 @@ from cellar.functions.common import all_not_null, all_of, any_not_null
 from cellar.functions.keys import call_key, day_key, first_part, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
 from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
-from cellar.operators.calls import CALL_CELLS, keyed_deliveries, with_call_key
+from cellar.operators.calls import CALL_CELLS, distinct_deliveries, with_call_key
 
 CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
+INCOMPLETE = "incomplete"
 
 _RAW_CALL = T.StructType([T.StructField(f, T.BinaryType()) for f in CALL_FIELDS])
 
@@ -205,10 +206,17 @@ def store_day_bundles(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     return day_bundles(usable_calls(records, zone, complete_only=True), zone).select("rowkey", "dayPhone")
 
 
-def incomplete_calls(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Storable deliveries that a bundle cannot hold because a call field is NULL."""
-    calls = keyed_deliveries(records.select("seq", "pnum", *CALL_CELLS), zone)
-    return calls.where(~all_not_null(*CALL_CELLS)).select("seq", "pnum", *CALL_CELLS)
+def set_aside_calls(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Distinct deliveries a bundle cannot hold, with the reason: ``seq, reason, pnum`` and the four fields.
+
+    ``no_subscriber`` and ``bad_date`` as for keying; ``incomplete`` when a
+    storable delivery has a NULL call field.
+    """
+    keyed = with_call_key(distinct_deliveries(records.select("seq", "pnum", *CALL_CELLS)), zone)
+    reason = F.coalesce(F.col("reason"), F.when(~all_not_null(*CALL_CELLS), F.lit(INCOMPLETE)))
+    return keyed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "seq", "reason", "pnum", *CALL_CELLS
+    )
 
 
 PHONE_COLUMNS = ("rowkey", "name", "age", "dnum", "date", "length", "type", "dayPhone")

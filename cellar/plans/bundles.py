@@ -37,14 +37,15 @@ def store_day_bundles(spark: SparkSession, tables_dir: str, target: str | None =
                       zone: str = DEFAULT_ZONE) -> DataFrame:
     """Pack the feed into bundle rows and write them into a copy of the phone table.
 
-    Returns the bundle rows.  Deliveries missing a call field are set aside in
-    ``<target>-incomplete``; the updated phone table (old bundles of the same
+    Returns the bundle rows.  Deliveries a bundle cannot hold (no subscriber,
+    invalid date, a missing call field) are set aside with the reason in
+    ``<target>-set-aside``; the updated phone table (old bundles of the same
     keys replaced) is written to ``target``.
     """
     records = _records(spark, tables_dir)
     bundles = ops.store_day_bundles(records, zone)
     target = target or scratch_path(spark, "phone-bundled")
-    ops.incomplete_calls(records, zone).write.mode("errorifexists").parquet(f"{target.rstrip('/')}-incomplete")
+    ops.set_aside_calls(records, zone).write.mode("errorifexists").parquet(f"{target.rstrip('/')}-set-aside")
     written = f"{target.rstrip('/')}-bundles"
     write_keyed_table(bundles, written, sources=[table_path(tables_dir, "call_records")])
     stored = spark.read.parquet(written)
@@ -99,9 +100,17 @@ def migrate_calls_to_bundles(spark: SparkSession, tables_dir: str, target: str |
     return new
 
 
-def unbundle_to_call_rows(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Expand every valid bundle into keyed call rows."""
-    return ops.unbundle_to_call_rows(_phone(spark, tables_dir), zone)
+def unbundle_to_call_rows(spark: SparkSession, tables_dir: str, skipped: str | None = None,
+                          zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Expand every valid bundle into keyed call rows.
+
+    The bundles skipped as corrupt or invalid are written with their status to
+    ``skipped`` (a fresh folder when not given).
+    """
+    phone = _phone(spark, tables_dir)
+    skipped = skipped or scratch_path(spark, "skipped-bundles")
+    ops.skipped_bundles(phone).write.mode("errorifexists").parquet(skipped)
+    return ops.unbundle_to_call_rows(phone, zone)
 
 
 def reconcile_bundles_with_calls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -141,3 +141,18 @@ def test_split_phone_by_shape_writes_one_table_per_shape(spark, sf001, tmp_path)
 def test_rebuild_twice_gives_the_same_table(spark, sf001, tmp_path, job):
     once = job(spark, sf001, target=str(tmp_path / "a"))
     assert spark_rows(once) == spark_rows(job(spark, sf001, target=str(tmp_path / "b")))
+
+
+def test_store_sets_aside_what_a_bundle_cannot_hold(spark, sf001, tmp_path):
+    target = str(tmp_path / "phone")
+    jobs.store_day_bundles(spark, sf001, target=target)
+    reasons = {r["reason"] for r in spark.read.parquet(target + "-set-aside").collect()}
+    assert reasons == {"no_subscriber", "bad_date", "incomplete"}
+
+
+def test_unbundle_reports_skipped_bundles(spark, sf001, tmp_path):
+    skipped = str(tmp_path / "skipped")
+    jobs.unbundle_to_call_rows(spark, sf001, skipped=skipped)
+    statuses = sorted(r["status"] for r in spark.read.parquet(skipped).collect())
+    want = sorted(decoded(r["dayPhone"])[0] for r in phone_rows(sf001) if r["dayPhone"] is not None)
+    assert statuses == [s for s in want if s != VALID]
