@@ -10,7 +10,8 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name, line_no, value``, one row per line.
 
     Lines end at ``\\n`` only, so a carriage return before it stays part of the
-    line, as do byte-order marks.  A file may be split over several tasks; each
+    line.  Hadoop's line reader drops a UTF-8 byte-order mark at the very start
+    of a file; one anywhere else stays.  A file may be split over several tasks; each
     split numbers its own lines and adds the count of lines in the earlier
     splits of its file (one small row per split), so no file is read by a
     single task just to number it.
