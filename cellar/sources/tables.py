@@ -22,20 +22,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def sorted_by_key(df: DataFrame, key: str = "rowkey") -> DataFrame:
-    """Range-partition and sort by key: the layout a keyed table is stored in."""
-    return df.repartitionByRange(key).sortWithinPartitions(key)
+# Rows per output file of a keyed table: a range partition larger than this is written as several
+# files, each still one sorted run of consecutive keys.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def sorted_by_key(df: DataFrame, key: str = "rowkey", partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort by key: the layout a keyed table is stored in.
+
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    """
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    return ranged.sortWithinPartitions(key)
 
 
 def write_keyed_table(df: DataFrame, path: str, *, key: str = "rowkey", sources=(),
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", partitions: int | None = None,
+                      max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write ``df`` as a keyed table at ``path``, sorted by ``key``.
 
     Refuses a ``path`` that is one of ``sources``: Parquet files are immutable,
-    and replacing a table while reading it would destroy it.
+    and replacing a table while reading it would destroy it.  Files hold at most
+    ``max_rows_per_file`` rows.
     """
     refuse_overwrite_of_source(path, sources)
-    sorted_by_key(df, key).write.mode(mode).parquet(path)
+    writer = sorted_by_key(df, key, partitions).write.mode(mode).option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path)
 
 
 def recreate_table(spark: SparkSession, name: str, schema: str, path: str | None = None) -> DataFrame:

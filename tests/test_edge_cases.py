@@ -120,3 +120,20 @@ def test_positions_match_row_number_whatever_the_partitioning(spark, partitions)
     assert got == sorted(want)
     flat = sorted(r["pos"] for r in with_position(df, ["v"]).collect())
     assert flat == list(range(1, len(rows) + 1))
+
+
+def test_keyed_table_files_are_sorted_key_runs(spark, tmp_path):
+    import pyarrow.parquet as pq
+    import glob
+
+    df = spark.createDataFrame([(f"k{i:05d}", str(i)) for i in range(5000)], "rowkey string, v string")
+    target = str(tmp_path / "keyed")
+    write_keyed_table(df.repartition(7), target, partitions=3, max_rows_per_file=700)
+    runs = []
+    for f in sorted(glob.glob(target + "/*.parquet")):
+        keys = pq.read_table(f).column("rowkey").to_pylist()
+        assert keys == sorted(keys) and len(keys) <= 700
+        runs.append((keys[0], keys[-1]))
+    runs.sort()
+    assert all(a[1] < b[0] for a, b in zip(runs, runs[1:]))
+    assert spark.read.parquet(target).count() == 5000
