@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.delimited import PEOPLE_CELLS, rejected_lines, with_fields
+from cellar.sources.text import number_lines
 from cellar.streaming.store import append_batch, current_cells, fold_versions, read_log, versioned
 
 LINE_SCHEMA = T.StructType([
@@ -89,10 +90,27 @@ def import_batch(batch: DataFrame, store: str) -> None:
 
 
 def start_import(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """Run the line import over everything available in ``stream``, then stop."""
+    """Run the line import over everything available in ``stream``, then stop.
+
+    ``stream`` holds ``file_name, line_no, value`` and ``landed_from`` (see
+    :func:`landed_stream`).
+    """
     return _start(stream, lambda df, _batch_id: import_batch(df, store), checkpoint, "import_lines")
 
 
+def start_text_import(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+    """Run the line import over raw text files landing as a stream (see ``landed_text_stream``).
+
+    Lines are numbered per file inside each batch; the landed file is its own origin.
+    """
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        lines = number_lines(batch).withColumn("landed_from", F.col("file_name"))
+        import_batch(lines, store)
+
+    return _start(stream, handle, checkpoint, "import_text")
+
+
 def read_import(spark: SparkSession, store: str) -> DataFrame:
     """The current imported table: ``rowkey, name, age, height``."""
     log = read_log(spark, f"{store}/lines", IMPORT_LOG_SCHEMA)

@@ -68,3 +68,40 @@ def test_stream_bundles_rebuild_days_whose_state_was_let_go(spark, tmp_path):
     )
     batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
     assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
+
+
+def test_text_files_import_as_they_land(spark, tmp_path):
+    from cellar.operators import delimited
+    from cellar.sources.text import landed_text_stream
+    from cellar.streaming import people as stream_people
+
+    # Made-up landed files; the second sitting lands a later file that overwrites key 1001.
+    files = {
+        "people-1.csv": ["1001,ann,18,170", "1002,bob,20", "", ",flo,25,165", "1003,cy,21,180,,"],
+        "people-2.csv": ["1001,al,19,171\r", "1004,di,22,"],
+    }
+    landing, store, checkpoint = tmp_path / "landing", str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    landing.mkdir()
+    for name, lines in files.items():
+        (landing / name).write_text("\n".join(lines), encoding="utf-8")
+        query = stream_people.start_text_import(landed_text_stream(spark, str(landing)), store, checkpoint)
+        query.awaitTermination()
+    got = {r["rowkey"]: tuple(r)[1:] for r in stream_people.read_import(spark, store).collect()}
+    assert got == {"1001": ("al", "19", "171\r"), "1003": ("cy", "21", "180")}
+    rejected = sorted((r["line_no"], r["reason"]) for r in stream_people.read_line_quarantine(spark, store).collect())
+    assert rejected == [(2, "field_count"), (2, "field_count"), (3, "field_count"), (4, "empty_key")]
+    lines = spark.createDataFrame(
+        [(n, i + 1, v) for n, ls in files.items() for i, v in enumerate(ls)], "file_name string, line_no bigint, value string"
+    )
+    assert {r["rowkey"] for r in delimited.import_lines(lines).collect()} == set(got)
+
+
+def test_compacted_stream_store_equals_batch(spark, tmp_path):
+    from cellar.streaming.store import compact
+
+    store = str(tmp_path / "store")
+    run_in_two_sittings(spark, tmp_path, lambda s, c: stream_calls.start_load_calls(s, store, c))
+    target = str(tmp_path / "compacted")
+    compact(stream_calls.read_calls(spark, store), target)
+    batch = call_ops.load_calls(feed(spark, FIRST + SECOND))
+    assert spark_rows(spark.read.parquet(target)) == spark_rows(batch)
