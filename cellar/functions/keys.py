@@ -32,7 +32,7 @@ def day_key(pnum: ColumnOrName, day: ColumnOrName, zone: str = DEFAULT_ZONE) ->
     return reverse_time_key(pnum, day_start_millis(day, zone))
 
 
-_TIME_KEY = r"^(.*)_([0-9]{19})$"
+_TIME_KEY = r"^(.*)_([0-9]{19})\z"
 
 
 def key_subscriber(rowkey: ColumnOrName) -> Column:
