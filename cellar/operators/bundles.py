@@ -290,7 +290,7 @@ def reconcile_bundles_with_calls(phone: DataFrame, zone: str = DEFAULT_ZONE) ->
     """
     parsed = parse_bundles(phone)
     bundles = _with_key_time(parsed.where(F.col("status") == VALID).select("rowkey", "calls"), zone)
-    bundles = bundles.where(F.col("pnum").isNotNull() & F.col("day").isNotNull())
+    # A bundle whose key is not pnum_<19 digits> has no day: it is kept, and no call row matches it.
     in_bundle = (
         bundles.select("rowkey", F.explode("calls").alias("c"))
         .select("rowkey", *[F.col(f"c.{f}").alias(f) for f in CALL_FIELDS])

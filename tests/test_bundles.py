@@ -106,8 +106,7 @@ def test_unbundle_and_reconcile_match_python(spark, sf001):
         status, calls = decoded(row["dayPhone"])
         if status != VALID:
             continue
-        if day:
-            bundles.append((row["rowkey"], day, Counter(calls)))
+        bundles.append((row["rowkey"], day, Counter(calls)))
         pnum = row["rowkey"].split("_", 1)[0]
         for pos, c in enumerate(calls, start=1):
             ms = key_ms(c[1])
@@ -121,7 +120,7 @@ def test_unbundle_and_reconcile_match_python(spark, sf001):
 
     want = Counter()
     for rowkey, day, b in bundles:
-        r = Counter({cells: n for (d, cells), n in per_day.items() if d == day})
+        r = Counter({cells: n for (d, cells), n in per_day.items() if day is not None and d == day})
         want[(rowkey, sum(b.values()), sum(r.values()), sum((b - r).values()), sum((r - b).values()))] += 1
     assert spark_rows(jobs.reconcile_bundles_with_calls(spark, sf001)) == want
 

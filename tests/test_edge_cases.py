@@ -137,3 +137,16 @@ def test_keyed_table_files_are_sorted_key_runs(spark, tmp_path):
     runs.sort()
     assert all(a[1] < b[0] for a, b in zip(runs, runs[1:]))
     assert spark.read.parquet(target).count() == 5000
+
+
+def test_reconcile_keeps_a_bundle_whose_key_has_no_day(spark):
+    from cellar.functions.wire import encode_bundle
+    from cellar.operators.bundles import reconcile_bundles_with_calls
+
+    # Made-up rows: a bundle under a key without the time suffix, and a call row it cannot be matched to.
+    blob = encode_bundle([("177", "20250101000000", "1", "1")])
+    phone = spark.createDataFrame(
+        [("oddkey", None, None, None, None, None, None, bytearray(blob)),
+         ("186_9223370301193975807", None, None, "177", "20250101000000", "1", "1", None)], PHONE
+    )
+    assert [tuple(r) for r in reconcile_bundles_with_calls(phone).collect()] == [("oddkey", 1, 0, 1, 0)]
