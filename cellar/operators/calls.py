@@ -79,7 +79,10 @@ def key_collisions(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     aggregation and joined back, so a crowded key is combined map-side and a
     skewed join can be split by adaptive execution.
     """
-    keyed = keyed_deliveries(records.select("seq", "pnum", "date"), zone).select("seq", "rowkey")
+    # Stating the non-NULL seq the join would infer on one side keeps both uses of ``keyed``
+    # identical, so the deduplicating shuffle below them is computed once and reused.
+    deliveries = records.select("seq", "pnum", "date").where(F.col("seq").isNotNull())
+    keyed = keyed_deliveries(deliveries, zone).select("seq", "rowkey")
     winners = keyed.groupBy("rowkey").agg(F.max("seq").alias("winner_seq"), F.count(F.lit(1)).alias("n"))
     crowded = winners.where(F.col("n") > 1).select("rowkey", "winner_seq")
     return (
