@@ -1,0 +1,15 @@
+WITH lines AS (
+    SELECT doc_id, pos, line, translate(trim(line, E' \t\n\x0b\x0c\r'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                        'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(string_split(coalesce(text, ''), E'\n')) AS line,
+                 generate_subscripts(string_split(coalesce(text, ''), E'\n'), 1) AS pos
+          FROM documents)
+),
+repeated AS (
+    SELECT key, max(doc_id) AS last FROM lines WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(last) FILTER (doc_id <> last) AS n_dropped,
+       sha256(coalesce(string_agg(line, E'\n' ORDER BY pos) FILTER (last IS NULL OR doc_id = last), '')) AS kept_sha256
+FROM lines LEFT JOIN repeated USING (key)
+GROUP BY doc_id
