@@ -8,8 +8,9 @@ The join is exact and never compares all members of a group:
 3. Shingles are ordered by rarity.  Two similar sets share one of their first few shingles.
 4. The order of hashes is cut into fragments.  The sum of the smaller shingle counts per fragment bounds the overlap
    of a pair; the overlaps themselves are counted per fragment, too, and added up.
-5. First each set is compared only with the smallest set that it shares most of its first shingles with.  What is
-   then connected needs no more comparisons; all other pairs that the bounds allow are counted.
+5. First each set is compared only with one other: of the sets with the fewest shingles of their own, as a text has
+   that the others were copied from, the one it shares most of its first shingles with.  What is then connected needs
+   no more comparisons; all other pairs that the bounds allow are counted.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cellar.llm.words import mix, shingle_sets
 
 WORDS = 5
 PERCENT = 80
-FRAGMENTS = 32
+FRAGMENTS = 64
 #: Part of the hash range over which shingles that only one set has are counted first.
 FIRST_PART = 0.4
 
@@ -113,20 +114,21 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length()))
         for batch in batches:
-            fragments, counts, first = [], [], []
+            fragments, counts, alone, first = [], [], [], []
             for n, shared, end in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 shared = np.array(shared, np.int64)
                 own = n - len(shared)
+                alone.append(own)
                 parts = np.split(np.sort(shared.view(np.uint64)), np.searchsorted(np.sort(shared.view(np.uint64)), cuts))
                 fragments.append([x.view(np.int64) for x in parts])
                 counts.append([len(x) for x in parts])
                 first.append([{"shingle": s, "place": own + i} for i, s in enumerate(shared[:end - own].tolist())])
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(fragments, pa.list_(pa.list_(pa.int64()))),
-                                   pa.array(counts, pa.list_(pa.int32())),
+                                   pa.array(counts, pa.list_(pa.int32())), pa.array(alone, pa.int64()),
                                    pa.array(first, pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int64())])))],
-                                  ["set_id", "n", "fragments", "counts", "first"])
+                                  ["set_id", "n", "fragments", "counts", "own", "first"])
 
-    return stored(rows.mapInArrow(run, "set_id long, n long, fragments array<array<long>>, counts array<int>, "
+    return stored(rows.mapInArrow(run, "set_id long, n long, fragments array<array<long>>, counts array<int>, own long, "
                                        "first array<struct<shingle: long, place: long>>"), "similar-ranked")
 
 
@@ -154,11 +156,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     sets = stored(_sets(docs, words), "shingle-sets")
     ranked = _ranked(_candidate_sets(docs, sets, words, percent), percent)
-    first = ranked.select("set_id", "n", "counts", F.explode("first").alias("f")).select(
-        "set_id", "n", "counts", "f.shingle", "f.place")
+    first = ranked.select("set_id", "n", "own", "counts", F.explode("first").alias("f")).select(
+        "set_id", "n", "own", "counts", "f.shingle", "f.place")
 
-    heads = first.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("sets")).where("sets > 1")
-    nearest = (first.select("shingle", F.col("set_id").alias("b")).join(heads, "shingle").where("a < b")
+    heads = first.groupBy("shingle").agg(F.min(F.struct("own", "set_id")).getField("set_id").alias("a"))
+    nearest = (first.select("shingle", F.col("set_id").alias("b")).join(heads, "shingle").where("a != b")
                .groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
     links = stored(_linked(nearest, ranked, percent), "similar-near")
 
