@@ -27,7 +27,8 @@ BLOCK, REMEMBERED, RUN = 1 << 16, 400_000, 1 << 14
 #: Rank of a pair that no merge joins.
 _NONE = 1 << 30
 
-_CUT = regex.compile(r"(?<=\S) (?=\S)")
+#: Where a piece ends whatever surrounds it: before a single space between words.
+CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 
 def _printed_bytes() -> dict[str, int]:
@@ -125,7 +126,7 @@ class Tokenizer:
         """The text in blocks that end where a piece ends whatever follows: before a single space between words."""
         start = 0
         while len(text) - start > BLOCK:
-            cut = _CUT.search(text, start + BLOCK)
+            cut = CUT.search(text, start + BLOCK)
             if not cut:
                 break
             yield text[start:cut.start()]
@@ -159,7 +160,8 @@ class Tokenizer:
         return "".join(parts) + machine.decode(b"", True)
 
 
-def _file(path: str | None) -> str:
+def tokenizer_file(path: str | None) -> str:
+    """``path``, or byte_bpe_50k.json in $TOKENIZER_DIR."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -177,7 +179,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(_file(path))
+        tokenizer = Tokenizer(tokenizer_file(path))
         for batch in batches:
             for part in _slices(batch):
                 ids = [tokenizer.encode(t or "") for t in part.column(at).to_pylist()]
@@ -192,7 +194,7 @@ def decode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     names, at = docs.columns, docs.columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(_file(path))
+        tokenizer = Tokenizer(tokenizer_file(path))
         for batch in batches:
             for part in _slices(batch):
                 texts = [tokenizer.decode(ids or []) for ids in part.column(at).to_pylist()]

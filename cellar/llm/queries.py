@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, contamination, language, lines, quality, similar
+from cellar.llm import bpe, contamination, edits, embeddings, language, lines, pages, passages, quality, similar
 from cellar.sources.tables import read_table
 
 
@@ -65,3 +65,25 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return language.identified_documents(docs.select("doc_id", "text"), docs.where(~held_out)).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors with their number of near duplicates under the same label, and the one of each group to keep."""
+    return embeddings.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extracted_pages(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_counts_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document before and after its personal data are replaced."""
+    return edits.edited_token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many bytes lie in passages that occur more than once, and a digest of the others."""
+    return passages.without_repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -118,3 +118,14 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield np.unique(runs[a:b - length + 1])
             else:
                 yield runs_of(hashes[a:b], b - a) if b > a else runs[:0]
+
+
+def byte_run_hashes(data: np.ndarray, length: int | None, first: np.ndarray | None = None,
+                    end: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place, or of the bytes between each ``first`` and ``end``."""
+    if length is not None:
+        first = np.arange(max(0, len(data) - length + 1))
+        end = first + length
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[first]) * _powers_of(_BASE_INVERSE, len(data) + 1)[first])
