@@ -94,7 +94,8 @@ def _candidate_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int)
                   .join(own, "set_id", "left")
                   .where(F.coalesce("own", F.lit(0)) <= _may_differ(F.col("n"), percent))
                   .select("set_id", "doc_id", "n"), "similar-left")
-    texts = docs.select("doc_id", "text").join(left.select("doc_id"), "doc_id", "left_semi")
+    # The ids grow with the corpus, so they aren't sent to every task, however few they are in a small one.
+    texts = docs.select("doc_id", "text").join(left.select("doc_id").hint("merge"), "doc_id", "left_semi")
     whole = _whole_sets(texts, words).groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     return stored(left.select("set_id", "n").join(whole, "set_id"), "similar-sets")
 
