@@ -137,7 +137,8 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     the limit of its language.  One that can't be scored, for want of text or of trusted texts in its language, is kept.
     """
     docs = docs.drop("perplexity_limit", "rejected")
-    ids = trusted_ids.select("doc_id")
+    # The ids grow with the corpus, so they aren't sent to every task, however few they are in a small one.
+    ids = trusted_ids.select("doc_id").hint("merge")
     scored = perplexities(docs, docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi"))
     scores = stored(scored.select("doc_id", "lang", "perplexity"), "perplexities")
     limits = perplexity_limits(scores.join(ids, "doc_id", "left_semi"))
