@@ -19,7 +19,7 @@ MAX_LONG = 9223372036854775807
 
 def reverse_time_key(pnum: ColumnOrName, ms: ColumnOrName) -> Column:
     """``pnum_(MAX_LONG - ms)``; NULL when either input is NULL."""
-    return F.concat(col(pnum), F.lit("_"), (F.lit(MAX_LONG) - col(ms)).cast("string"))
+    return F.concat(col(pnum), F.lit("_"), (F.lit(MAX_LONG).cast("decimal(20,0)") - col(ms)).cast("string"))
 
 
 def call_key(pnum: ColumnOrName, date: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
@@ -32,7 +32,7 @@ def day_key(pnum: ColumnOrName, day: ColumnOrName, zone: str = DEFAULT_ZONE) ->
     return reverse_time_key(pnum, day_start_millis(day, zone))
 
 
-_TIME_KEY = r"^(.*)_([0-9]{19})\z"
+_TIME_KEY = r"(?s)^(.*)_([0-9]{19})\z"
 
 
 def key_subscriber(rowkey: ColumnOrName) -> Column:
@@ -45,7 +45,7 @@ def key_millis(rowkey: ColumnOrName) -> Column:
     """Epoch milliseconds encoded in a ``pnum_<19 digits>`` key; NULL for other keys."""
     rk = col(rowkey)
     digits = F.when(rk.rlike(_TIME_KEY), F.regexp_extract(rk, _TIME_KEY, 2))
-    return F.lit(MAX_LONG) - digits.try_cast("bigint")
+    return (F.lit(MAX_LONG).cast("decimal(20,0)") - digits.cast("decimal(20,0)")).cast("bigint")
 
 
 def first_part(rowkey: ColumnOrName) -> Column:

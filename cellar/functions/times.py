@@ -22,6 +22,9 @@ DEFAULT_ZONE = "+08:00"
 
 MILLIS_PER_DAY = 86_400_000
 
+# 0001-01-02 to 9999-12-30 in UTC: instants that have a four-digit year in every zone.
+DATED_MILLIS = (-62_135_510_400_000, 253_402_214_399_999)
+
 
 def _digits(s: Column, start: int, length: int) -> Column:
     return F.substring(s, start, length).try_cast("int")
@@ -48,11 +51,16 @@ def fixed_offset_millis(zone: str) -> int | None:
 
 
 def compact_time_to_millis(s: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    """Epoch milliseconds of ``s`` read as wall-clock time in ``zone``.
+    """Epoch milliseconds of ``s`` read as wall-clock time in ``zone``; NULL before 1970-01-01 00:00:00 UTC."""
+    ms = _wall_clock_millis(s, zone)
+    return F.when(ms >= 0, ms)
+
+
+def _wall_clock_millis(s: ColumnOrName, zone: str) -> Column:
+    """Epoch milliseconds of ``s``, below zero before 1970.
 
     NULL unless ``s`` is exactly 14 ASCII digits naming a real calendar time
-    (no rolling over of 30 February, month 13, hour 24 or second 60) at or after
-    1970-01-01 00:00:00 UTC.  For a fixed-offset zone the wall-clock time is
+    (no rolling over of 30 February, month 13, hour 24 or second 60).  For a fixed-offset zone the wall-clock time is
     built zone-free and the offset subtracted; a region zone (with
     daylight-saving rules) goes through ``try_make_timestamp``.
     """
@@ -66,18 +74,25 @@ def compact_time_to_millis(s: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
         ms = seconds * 1000 - F.lit(offset)
     else:
         ms = F.unix_millis(F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(zone)))
-    ok = is_compact_time(s) & (second < 60) & (ms >= 0)
+    ok = is_compact_time(s) & (second < 60)
     return F.when(ok, ms)
 
 
 def day_start_millis(day: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    """Epoch milliseconds of 00:00:00 of an 8-digit ``yyyyMMdd`` day in ``zone``."""
-    return compact_time_to_millis(F.concat(col(day), F.lit("000000")), zone)
+    """Epoch milliseconds of 00:00:00 of an 8-digit ``yyyyMMdd`` day in ``zone``.
+
+    Below zero where 1970-01-01 begins before the epoch, as it does east of Greenwich.
+    """
+    return _wall_clock_millis(F.concat(col(day), F.lit("000000")), zone)
 
 
 def local_millis(ms: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    """Wall-clock milliseconds in ``zone`` of the instant ``ms``, counted from 1970-01-01."""
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(col(ms)), zone))
+    """Wall-clock milliseconds in ``zone`` of the instant ``ms``, counted from 1970-01-01.
+
+    NULL beyond the years 1 to 9999, which have no date.
+    """
+    ms = F.when(col(ms).between(*DATED_MILLIS), col(ms))
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 
 def local_day(ms: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:

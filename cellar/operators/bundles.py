@@ -94,7 +94,7 @@ def parse_bundles(df: DataFrame, bundle: str = "dayPhone", keep: Sequence[str] =
     )
     parsed = src.mapInArrow(_parser(list(keep), bundle), schema)
     decoded = F.transform(
-        "calls", lambda c: F.struct(*[F.decode(c[f], "UTF-8").alias(f) for f in CALL_FIELDS])
+        "calls", lambda c: F.struct(*[F.make_valid_utf8(c[f].cast("string")).alias(f) for f in CALL_FIELDS])
     )
     return parsed.withColumn("calls", decoded)
 

@@ -68,7 +68,8 @@ def load_calls(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     Each cell takes the value of the highest-``seq`` delivery of the key whose
     cell is non-NULL, so of two calls in one second the later delivery wins.
     """
-    keyed = keyed_deliveries(records, zone)
+    # Repeated deliveries don't change a maximum, so they need no shuffle of their own.
+    keyed = with_call_key(records.select("seq", "pnum", *CALL_CELLS), zone).where(F.col("reason").isNull())
     return latest_cells(keyed, CALL_CELLS, key="rowkey", version="seq")
 
 
@@ -211,19 +212,20 @@ def merge_calls(phone: DataFrame, calls: DataFrame) -> DataFrame:
 def subscriber_day_summary(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per subscriber and local day of the stored call rows: call counts and total length.
 
-    Returns ``pnum, day, n_calls, n_outgoing, n_incoming, total_length``;
+    Returns ``pnum, day, n_calls, n_outgoing, n_incoming, total_length, n_without_length``;
     ``type`` ``'1'`` is outgoing and ``'0'`` incoming (other types count only in
     ``n_calls``), and ``total_length`` sums the lengths that are plain decimal
-    numbers.  The grouping is partial, so a busy subscriber's day is combined
+    numbers of up to 30 digits; ``n_without_length`` counts the calls that have none.  The grouping is partial, so a busy subscriber's day is combined
     map-side; days come from the time in each key, not from the ``date`` cell.
     """
     rows = call_rows(phone).select(
         key_subscriber("rowkey").alias("pnum"), local_day(key_millis("rowkey"), zone).alias("day"), "type", "length"
     ).where(F.col("pnum").isNotNull() & F.col("day").isNotNull())
-    length = F.when(F.col("length").rlike(r"^[0-9]{1,18}\z"), F.col("length").cast("bigint"))
+    length = F.when(F.col("length").rlike(r"^[0-9]{1,30}\z"), F.col("length").cast("decimal(30,0)"))
     return rows.groupBy("pnum", "day").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count(F.when(F.col("type") == "1", 1)).alias("n_outgoing"),
         F.count(F.when(F.col("type") == "0", 1)).alias("n_incoming"),
-        F.coalesce(F.sum(length), F.lit(0)).alias("total_length"),
+        F.coalesce(F.sum(length), F.lit(0)).cast("decimal(38,0)").alias("total_length"),
+        F.count(F.when(length.isNull(), 1)).alias("n_without_length"),
     )

@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cellar.functions.text import split_fields, utf8_bytes
 from cellar.operators import cells, delimited
 from cellar.operators.delimited import PEOPLE_CELLS
 from cellar.sources.storage import refuse_overwrite_of_source, scratch_path
-from cellar.sources.tables import read_table, table_path, write_keyed_table
+from cellar.sources.tables import holds_table, read_table, table_path, write_keyed_table
 from cellar.sources.text import read_lines, write_lines
 
 
@@ -97,8 +99,9 @@ def export_delimited(spark: SparkSession, tables_dir: str, target: str | None =
     """Write the people table as ``name,age,height`` text lines into a new folder; return the lines."""
     target = target or scratch_path(spark, "people-export")
     refuse_overwrite_of_source(target, [table_path(tables_dir, "people")])
-    write_lines(delimited.export_lines(read_table(spark, tables_dir, "people")), target)
-    return read_lines(spark, target)
+    lines = delimited.export_lines(read_table(spark, tables_dir, "people"))
+    write_lines(lines, target)
+    return lines
 
 
 def join_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,10 +162,14 @@ def write_table(spark: SparkSession, tables_dir: str, target: str | None = None,
 
     With ``existing`` (a keyed table already holding rows) the puts are merged
     into its rows as :func:`upsert_cells` does and the result goes to
-    ``target``, which must differ from every input.
+    ``target``, which must differ from every input.  A ``target`` that already
+    holds a table is such a table itself: it stays as it is, and the merged one
+    is written to a new folder beside it, which the returned rows come from.
     """
     puts = read_table(spark, tables_dir, "people_updates")
     target = target or scratch_path(spark, "people-written")
+    if existing is None and holds_table(spark, target):
+        existing, target = target, f"{target.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     if existing is not None:
         rows = cells.upsert_cells(spark.read.parquet(existing), puts, PEOPLE_CELLS)
     else:

@@ -12,7 +12,8 @@ SELECT pnum,
        count(*) AS n_calls,
        count(*) FILTER (WHERE type = '1') AS n_outgoing,
        count(*) FILTER (WHERE type = '0') AS n_incoming,
-       coalesce(sum(CASE WHEN regexp_full_match(length, '[0-9]{1,18}') THEN CAST(length AS BIGINT) END), 0) AS total_length
+       coalesce(sum(CASE WHEN regexp_full_match(length, '[0-9]{1,30}') THEN CAST(length AS DECIMAL(38, 0)) END), 0) AS total_length,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(length, '[0-9]{1,30}'), false)) AS n_without_length
 FROM rows
 WHERE d IS NOT NULL
 GROUP BY pnum, day

@@ -9,6 +9,7 @@ driver's disk, does an unset setting fall back to a fresh local folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )

@@ -7,6 +7,7 @@ only the row groups whose min/max statistics overlap the pushed-down bounds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellar.sources.storage import refuse_overwrite_of_source
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 # Rows per output file of a keyed table: a range partition larger than this is written as several
 # files, each still one sorted run of consecutive keys.
 MAX_ROWS_PER_FILE = 5_000_000

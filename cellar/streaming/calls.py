@@ -2,8 +2,7 @@
 
 Both jobs read the call feed as it lands (a folder of Parquet files, or any
 streaming source with the feed's columns) and process it in micro-batches;
-Spark's checkpoint records which files each batch took (and, for bundles, the
-per-day state), so a stopped job resumes with the next batch.
+Spark's checkpoint records which files each batch took, so a stopped job resumes with the next batch.
 """
 
 from __future__ import annotations
@@ -55,12 +54,13 @@ def call_feed(spark: SparkSession, landing: str, files_per_batch: int | None = N
     return reader.parquet(landing)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Run ``handler`` on each batch: one ``every`` so often ("1 minute"), or all that is there, then stop."""
     return (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
@@ -73,9 +73,9 @@ def load_calls_batch(batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) ->
     Deliveries without a subscriber or valid date go to ``store/quarantine``;
     the rest become one versioned entry per call key in ``store/cells``.
     """
-    keyed = with_call_key(distinct_deliveries(batch), zone).persist()
+    keyed = with_call_key(batch, zone).persist()
     try:
-        rejected = keyed.where(F.col("reason").isNotNull()).select("seq", "reason", "pnum", "date")
+        rejected = keyed.where(F.col("reason").isNotNull()).select("seq", "reason", "pnum", "date").distinct()
         append_batch(rejected, f"{store}/quarantine")
         good = keyed.where(F.col("reason").isNull())
         entries = fold_versions(
@@ -86,9 +86,10 @@ def load_calls_batch(batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) ->
         keyed.unpersist()
 
 
-def start_load_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
-    """Run the keyed-call upsert over everything available in ``stream``, then stop."""
-    return _start(stream, lambda df, _batch_id: load_calls_batch(df, store, zone), checkpoint, "load_calls")
+def start_load_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+                     every: str | None = None) -> StreamingQuery:
+    """Run the keyed-call upsert over everything available in ``stream``, or keep running if ``every`` is given."""
+    return _start(stream, lambda df, _batch_id: load_calls_batch(df, store, zone), checkpoint, "load_calls", every)
 
 
 def read_calls(spark: SparkSession, store: str) -> DataFrame:
@@ -103,165 +104,27 @@ def read_call_quarantine(spark: SparkSession, store: str) -> DataFrame:
 
 # ---------------------------------------------------------------- day bundles
 
-# State kept per (subscriber, day): the wire entries of its calls, in seq order.
-BUNDLE_STATE_SCHEMA = "seqs array<bigint>, entries array<string>"
-_FOLDED_SCHEMA = (
-    "pnum string, day string, bundle_hex string, new_seqs array<bigint>, new_entries array<string>, stale boolean"
-)
-# How long, in arrival time, a day's state is kept after the day ends.
-DEFAULT_RETENTION_MS = 30 * 86_400_000
-# How far behind the latest arrival a delivery may still come in (the arrival watermark's delay).
-DEFAULT_ARRIVAL_DELAY = "1 day"
-
-
-def _day_end_millis(day: str, zone: str) -> int:
-    import datetime
-    from zoneinfo import ZoneInfo
-
-    from cellar.functions.times import fixed_offset_millis
-
-    start = datetime.datetime.strptime(day, "%Y%m%d") + datetime.timedelta(days=1)
-    offset = fixed_offset_millis(zone)
-    if offset is not None:
-        return int(start.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000) - offset
-    return int(start.replace(tzinfo=ZoneInfo(zone)).timestamp() * 1000)
-
-
-def _fold_day(zone: str, retention_ms: int):
-    """The per-group state function: merge a batch's calls of one subscriber-day into its state."""
-
-    def fold(key, batches, state):
-        import pandas as pd
-
-        pnum, day = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new: dict[int, str] = {}
-        for pdf in batches:
-            new.update(zip(pdf["seq"].tolist(), pdf["call_hex"].tolist()))
-        watermark = state.getCurrentWatermarkMs()
-        day_end = _day_end_millis(day, zone)
-        # No state for a day whose retention has passed: its state may have been let go, so the
-        # stored entries can hold calls this group never saw; the sink rebuilds it from the entry log.
-        stale = not state.exists and day_end + retention_ms <= watermark
-        bundle_hex = None
-        if not stale:
-            known = dict(zip(*state.get)) if state.exists else {}
-            known.update(new)
-            order = sorted(known)
-            state.update((order, [known[s] for s in order]))
-            state.setTimeoutTimestamp(max(day_end + retention_ms, watermark + 1))
-            bundle_hex = "".join(known[s] for s in order)
-        order_new = sorted(new)
-        yield pd.DataFrame({
-            "pnum": [pnum], "day": [day], "bundle_hex": [bundle_hex],
-            "new_seqs": [order_new], "new_entries": [[new[s] for s in order_new]], "stale": [stale],
-        })
-
-    return fold
-
-
 def bundle_entries(feed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Complete, keyable calls of the feed as wire entries: ``seq, pnum, day, call_hex, arrived_at``."""
     calls = usable_calls(feed, zone, complete_only=True, keep=["arrived_at"])
     return with_call_hex(calls).select("seq", "pnum", "day", "call_hex", "arrived_at")
 
 
-def fold_day_bundles(feed: DataFrame, zone: str = DEFAULT_ZONE, retention_ms: int = DEFAULT_RETENTION_MS,
-                     arrival_delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Stateful fold of a call stream into per-day bundles: one row per touched subscriber-day.
-
-    State lives in Spark's state store, keyed by ``(pnum, day)``, so a batch
-    reads and rewrites only the days it touches.  A day's state expires once
-    the arrival watermark passes the day's end plus ``retention_ms``.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    entries = bundle_entries(feed, zone).withWatermark("arrived_at", arrival_delay)
-    return entries.groupBy("pnum", "day").applyInPandasWithState(
-        _fold_day(zone, retention_ms), _FOLDED_SCHEMA, BUNDLE_STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def bundle_sink_batch(folded: DataFrame, batch_id: int, store: str, zone: str = DEFAULT_ZONE) -> None:
-    """Write one batch of folded subscriber-days.
-
-    New entries go to ``store/calls`` (partitioned by day); each touched day's
-    bundle goes to ``store/bundles`` as version ``batch_id``, straight from the
-    state, or, for a day whose state was let go, rebuilt from the entry log.
-    """
-    spark = folded.sparkSession
-    folded = folded.persist()
-    try:
-        entries = folded.select(
-            "pnum", "day", F.explode(F.arrays_zip("new_seqs", "new_entries")).alias("e")
-        ).select(F.col("e.new_seqs").alias("seq"), "pnum", F.col("e.new_entries").alias("call_hex"), "day")
-        append_batch(entries, f"{store}/calls", partition_by=["day"])
-        version = F.lit(batch_id).cast("bigint").alias("version")
-        current = folded.where(~F.col("stale")).select(
-            day_key("pnum", "day", zone).alias("rowkey"), F.unhex("bundle_hex").alias("dayPhone"), version
-        )
-        append_batch(current, f"{store}/bundles")
-        stale = folded.where(F.col("stale")).select("pnum", "day")
-        # Days whose state was let go: a handful per batch (calls arriving long after their day).
-        days = [r["day"] for r in stale.select("day").distinct().collect()]
-        if days:
-            stored = (
-                read_log(spark, f"{store}/calls", BUNDLE_CALL_SCHEMA)
-                .where(F.col("day").isin(days))
-                .join(stale, on=["pnum", "day"], how="left_semi")
-                .distinct()
-            )
-            rebuilt = stored.groupBy("pnum", "day").agg(
-                F.sort_array(F.collect_list(F.struct("seq", "call_hex"))).alias("entries")
-            ).select(
-                day_key("pnum", "day", zone).alias("rowkey"),
-                bundle_from_hex(F.transform("entries", lambda e: e["call_hex"])).alias("dayPhone"),
-                version,
-            )
-            append_batch(rebuilt, f"{store}/bundles")
-    finally:
-        folded.unpersist()
-
-
-def start_bundle_calls_with_state(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
-                                  retention_ms: int = DEFAULT_RETENTION_MS,
-                                  arrival_delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Keep the day bundles at ``store`` current with per-day state, over everything available, then stop.
-
-    A batch reads and rewrites only the subscriber-days it touches, at the cost
-    of a Python call per touched subscriber-day; for feeds where re-reading the
-    touched days (:func:`start_bundle_calls`) costs more than that.  The feed is
-    read in arrival order; a delivery arriving more than
-    ``arrival_delay`` behind the latest arrival is taken for a replay of one
-    already folded and skipped.
-    """
-    return (
-        fold_day_bundles(stream, zone, retention_ms, arrival_delay)
-        .writeStream.queryName("bundle_calls")
-        .outputMode("update")
-        .foreachBatch(lambda df, batch_id: bundle_sink_batch(df, batch_id, store, zone))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def bundle_batch(batch: DataFrame, batch_id: int, store: str, zone: str = DEFAULT_ZONE) -> None:
+def bundle_batch(batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) -> None:
     """Add one micro-batch of deliveries to the day bundles at ``store``.
 
     Complete calls are appended to ``store/calls`` (partitioned by day); every
     subscriber-day the batch touches is then rebuilt from all its stored calls,
-    in ``seq`` order, and appended to ``store/bundles`` as version ``batch_id``.
+    in ``seq`` order, and appended to ``store/bundles``.  Its version is the number
+    of its entries, which only grows, also if the job starts anew on an old store.
     Only the touched days' partitions of the entry log are read.
     """
     spark = batch.sparkSession
     calls = bundle_entries(batch, zone).drop("arrived_at").persist()
     try:
-        append_batch(calls, f"{store}/calls", partition_by=["day"])
-        # The calendar days one batch touches: a handful, even with calls days late.
+        # By day and subscriber, so that files grow with the data and a busy day is split over tasks.
+        append_batch(calls.repartitionByRange("day", "pnum"), f"{store}/calls", partition_by=["day"])
+        # One value per calendar day that the batch has calls of, whatever its size.
         days = [r["day"] for r in calls.select("day").distinct().collect()]
         if not days:
             return
@@ -276,21 +139,22 @@ def bundle_batch(batch: DataFrame, batch_id: int, store: str, zone: str = DEFAUL
         ).select(
             day_key("pnum", "day", zone).alias("rowkey"),
             bundle_from_hex(F.transform("entries", lambda e: e["call_hex"])).alias("dayPhone"),
-            F.lit(batch_id).cast("bigint").alias("version"),
+            F.size("entries").cast("bigint").alias("version"),
         )
         append_batch(bundles, f"{store}/bundles")
     finally:
         calls.unpersist()
 
 
-def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
-    """Keep the day bundles at ``store`` current over everything available in ``stream``, then stop.
+def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+                     every: str | None = None) -> StreamingQuery:
+    """Keep the day bundles at ``store`` current over everything available in ``stream``, or keep running if ``every`` is given.
 
     Each batch appends its calls to the entry log and rebuilds the bundles of
     the subscriber-days it touches from the log, so a late call rewrites its
     day's bundle and a replay changes nothing.
     """
-    return _start(stream, lambda df, batch_id: bundle_batch(df, batch_id, store, zone), checkpoint, "bundle_calls")
+    return _start(stream, lambda df, _batch_id: bundle_batch(df, store, zone), checkpoint, "bundle_calls", every)
 
 
 def read_bundles(spark: SparkSession, store: str) -> DataFrame:

@@ -51,23 +51,13 @@ def test_stream_bundles_equal_batch(spark, tmp_path):
     assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
 
 
-def test_stream_bundles_equal_batch_with_state(spark, tmp_path):
-    store = str(tmp_path / "store")
-    run_in_two_sittings(spark, tmp_path, lambda s, c: stream_calls.start_bundle_calls_with_state(s, store, c))
-    batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
-    assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
-
-
-def test_stream_bundles_rebuild_days_whose_state_was_let_go(spark, tmp_path):
-    store = str(tmp_path / "store")
-    # No retention and no arrival delay: day 20250101 expires after the first sitting, so its late
-    # call in the second sitting finds no state and the day is rebuilt from the entry log.
-    run_in_two_sittings(
-        spark, tmp_path,
-        lambda s, c: stream_calls.start_bundle_calls_with_state(s, store, c, retention_ms=0, arrival_delay="0 seconds"),
-    )
-    batch = bundle_ops.store_day_bundles(feed(spark, FIRST + SECOND))
-    assert spark_rows(stream_calls.read_bundles(spark, store)) == spark_rows(batch)
+def test_older_bundles_do_not_win_after_a_new_checkpoint(spark, tmp_path):
+    store, day = str(tmp_path / "store"), "20250301"
+    for seq in (1, 2, 3):  # each a first batch for its checkpoint
+        batch = feed(spark, [(seq, "186", "177", f"{day}10000{seq}", "5", "1", None)])
+        stream_calls.bundle_batch(batch, store)
+    rows = stream_calls.read_bundles(spark, store).collect()
+    assert len(rows) == 1 and bytes(rows[0].dayPhone).count(day.encode()) == 3
 
 
 def test_text_files_import_as_they_land(spark, tmp_path):
