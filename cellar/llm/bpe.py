@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters that are split at a time, pieces whose tokens are remembered, and tokens that are decoded at a time.
-BLOCK, REMEMBERED, RUN = 1 << 16, 400_000, 1 << 14
+BLOCK, REMEMBERED, RUN = 1 << 16, 700_000, 1 << 14
 
 #: Rank of a pair that no merge joins.
 _NONE = 1 << 30
@@ -197,7 +197,9 @@ def decode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
         tokenizer = Tokenizer(tokenizer_file(path))
         for batch in batches:
             for part in _slices(batch):
-                texts = [tokenizer.decode(ids or []) for ids in part.column(at).to_pylist()]
+                lists = part.column(at).fill_null([])
+                ends, ids = lists.offsets.to_pylist(), lists.values.to_numpy()
+                texts = [tokenizer.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("decoded", T.StringType())]))
