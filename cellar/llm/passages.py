@@ -2,13 +2,15 @@
 
 Each string of ``length`` bytes has an anchor: of the shorter strings within it, the one with the smallest hash.  Equal strings have
 equal anchors at the same place, so only strings whose anchor recurs can repeat.  Where anchors recur with equal surroundings,
-all strings around them do.  Only at the ends of passages single strings are compared, by hashes that are counted where they are
-made before they are shuffled, so no group of copies meets in one task.
+all strings around them do.  Where the surroundings differ, as at the ends of passages, only those pieces of text are looked at
+again with longer anchors, and at last string by string.  Hashes are counted where they are made before they are shuffled, so no
+group of copies meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,8 @@ from cellar.llm.common import stored
 from cellar.llm.words import byte_run_hashes
 
 LENGTH = 400
-ANCHOR = 100
+#: Lengths of the anchors, one after the other, as parts of a string's length; the last is the string itself.
+ANCHORS = (0.25, 0.75, 0.95, 1)
 
 
 def _anchored_runs(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -40,33 +43,40 @@ def _anchored_runs(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarr
     return hashes[place[first]], around, first, end
 
 
-def _runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(document, anchor, around, first, end) over all texts of at least ``length`` bytes."""
+def _runs(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
+    """(document, start, anchor, around, first, end) over all pieces (document, start, content) of at least ``length`` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                found = _anchored_runs(data, length, anchor)
-                yield pa.record_batch([pa.array(np.full(len(found[0]), document)), *(pa.array(x.view(np.int64)) for x in found)],
-                                      ["document", "anchor", "around", "first", "end"])
+            for document, start, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                found = _anchored_runs(np.frombuffer(text.as_buffer(), dtype=np.uint8), length, anchor)
+                n = len(found[0])
+                yield pa.record_batch([pa.array(np.full(n, document)), pa.array(np.full(n, start)),
+                                       *(pa.array(x.view(np.int64)) for x in found)],
+                                      ["document", "start", "anchor", "around", "first", "end"])
 
-    return (docs.where(F.octet_length("content") >= length).select("document", "content")
-            .mapInArrow(run, "document long, anchor long, around long, first long, end long"))
+    return (pieces.where(F.octet_length("content") >= length).select("document", "start", "content")
+            .mapInArrow(run, "document long, start long, anchor long, around long, first long, end long"))
 
 
-def _single_strings(docs: DataFrame, length: int) -> DataFrame:
-    """(document, start, string) for the starts in ``open`` runs of documents (document, content, open)."""
+def _repeated(pieces: DataFrame, length: int, anchor: int) -> tuple[DataFrame, DataFrame]:
+    """Runs (document, first, end) of string starts known to repeat, and the pieces that need a longer anchor.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for document, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                hashes = byte_run_hashes(np.frombuffer(text.as_buffer(), dtype=np.uint8), length)
-                at = np.unique(np.concatenate([np.arange(s["first"], s["end"]) for s in spans]))
-                yield pa.record_batch([pa.array(np.full(len(at), document)), pa.array(at), pa.array(hashes[at].view(np.int64))],
-                                      ["document", "start", "string"])
-
-    return docs.mapInArrow(run, "document long, start long, string long")
+    A string's start lies in one piece at most, so that no string is taken for a copy of itself.
+    """
+    runs = stored(_runs(pieces, length, anchor), "anchored-runs")
+    around = stored(runs.groupBy("anchor", "around").agg(
+        F.count("*").alias("times"), F.min(F.struct("document", "start", "first", "end")).alias("one")), "anchor-surroundings")
+    whole = (runs.join(around.where("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
+             .selectExpr("document", "start + first AS first", "start + end AS end"))
+    # One run of each kind stands for all; those that have recurred already need no answer themselves.
+    several = around.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    opened = (around.join(several, "anchor", "left_semi").groupBy("one.document", "one.start")
+              .agg(F.collect_set(F.struct("one.first", "one.end")).alias("runs")).hint("merge"))
+    inside = pieces.join(opened, ["document", "start"]).dropDuplicates(["document", "start"])
+    return whole, inside.select("document", "start", "content", F.explode("runs").alias("run")).select(
+        "document", (F.col("start") + F.col("run.first")).alias("start"),
+        F.expr(f"substring(content, int(run.first) + 1, int(run.end - run.first) + {length - 1})").alias("content"))
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
@@ -90,7 +100,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) per row of ``docs`` (doc_id, text).
 
     Texts are UTF-8 bytes; NULL is empty.  Every byte goes that lies in a string of ``length`` bytes which also starts anywhere
@@ -99,20 +109,12 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("content")).withColumn(
         "document", F.xxhash64("doc_id", "content"))
-    runs = stored(_runs(texts, length, anchor), "anchored-runs")
-    around = runs.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("document", "first", "end")).alias("one"))
-    around = stored(around, "anchor-surroundings")
-    several = around.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    whole = (runs.join(around.where("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
-             .select("document", F.struct("first", "end").alias("run")))
-    # One run of each kind stands for all; those that have recurred already need no answer themselves.
-    single = (around.join(several, "anchor", "left_semi")
-              .select("one.document", F.struct("one.first", "one.end").alias("run")).distinct())
-    opened = single.groupBy("document").agg(F.collect_list("run").alias("open")).hint("merge")
-    strings = stored(_single_strings(texts.dropDuplicates(["document"]).join(opened, "document")
-                                     .select("document", "content", "open"), length), "single-strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
-    starts = (strings.join(again, "string", "left_semi")
-              .select("document", F.struct(F.col("start").alias("first"), (F.col("start") + 1).alias("end")).alias("run")))
-    repeated = whole.unionAll(starts).groupBy("document").agg(F.collect_set("run").alias("repeated")).hint("merge")
+    pieces, found = texts.select("document", F.lit(0).cast("long").alias("start"), "content"), []
+    for part in ANCHORS:
+        whole, pieces = _repeated(pieces, length, max(1, int(length * part)))
+        found.append(whole)
+        if part < 1:
+            pieces = stored(pieces, "open-pieces")
+    runs = reduce(DataFrame.unionAll, found)
+    repeated = runs.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("repeated")).hint("merge")
     return _cut(texts.join(repeated, "document", "left").select("doc_id", "content", "repeated"), length)

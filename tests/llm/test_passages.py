@@ -25,7 +25,7 @@ def test_removal_equals_plain_search(spark):
              for _ in range(60)]
     texts += ["", None, "a" * 500, "ab" * 150, texts[0], texts[0], some(39)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(0, texts[0], 0)], "doc_id long, text string, kept int")
-    rows = without_repeated_passages(docs.repartition(3), 40, 10).collect()
+    rows = without_repeated_passages(docs.repartition(3), 40).collect()
     got = sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows)
     every = [(t or "").encode() for t in [*texts, texts[0]]]
     assert got == sorted((i, *r) for i, r in zip([*range(len(texts)), 0], brute(every, 40)))
