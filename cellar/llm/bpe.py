@@ -11,7 +11,8 @@ import codecs
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: How byte-level tokenizers split text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 #: Characters that are split at a time, pieces whose tokens are remembered, and tokens that are decoded at a time.
 BLOCK, REMEMBERED, RUN = 1 << 16, 700_000, 1 << 14
@@ -53,6 +54,22 @@ def lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return max(reach.values(), default=0)
 
 
+class _Remembered(dict):
+    """Tokens of short pieces, made when first asked for; it starts anew when full."""
+
+    def __init__(self, tokens_of: Callable[[bytes], Iterator[int]]) -> None:
+        super().__init__()
+        self.tokens_of = tokens_of
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = tuple(self.tokens_of(piece.encode()))
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(piece) < 64:
+            self[piece] = tokens
+        return tokens
+
+
 class Tokenizer:
     """A byte-level BPE tokenizer from a ``tokenizer.json`` file."""
 
@@ -72,7 +89,7 @@ class Tokenizer:
         self.lookahead = lookahead(merges)
         self.pattern = regex.compile(PATTERN)
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
+        self.known = _Remembered(self.piece_tokens)
 
     def _merged(self, piece: bytes) -> list[int]:
         """Tokens of a piece: the earliest merge first, of equal ones the leftmost."""
@@ -82,12 +99,12 @@ class Tokenizer:
             ranks = [rank(pair, _NONE) for pair in zip(ids, ids[1:])]
             while ranks and (least := min(ranks)) != _NONE:
                 i = ranks.index(least)
-                ids[i:i + 2] = [joined[least]]
-                del ranks[i]
+                ids[i] = token = joined[least]
+                del ids[i + 1], ranks[i]
                 if i < len(ranks):
-                    ranks[i] = rank((ids[i], ids[i + 1]), _NONE)
+                    ranks[i] = rank((token, ids[i + 1]), _NONE)
                 if i:
-                    ranks[i - 1] = rank((ids[i - 1], ids[i]), _NONE)
+                    ranks[i - 1] = rank((ids[i - 1], token), _NONE)
             return ids
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
@@ -136,21 +153,13 @@ class Tokenizer:
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; a special token's text is that token."""
         out: list[int] = []
-        known, find = self.known, self.pattern.findall
+        known, find = self.known.__getitem__, self.pattern.findall
         for part in self.parts.split(text) if self.parts else [text]:
             if part in self.special:
                 out.append(self.special[part])
                 continue
             for block in self._blocks(part):
-                for piece in find(block):
-                    tokens = known.get(piece)
-                    if tokens is None:
-                        tokens = list(self.piece_tokens(piece.encode()))
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        if len(piece) < 64:
-                            known[piece] = tokens
-                    out += tokens
+                out.extend(chain.from_iterable(map(known, find(block))))
         return out
 
     def decode(self, ids: list[int]) -> str:

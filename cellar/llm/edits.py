@@ -18,8 +18,8 @@ from cellar.llm.bpe import CUT, Tokenizer, tokenizer_file
 #: Characters after which a segment ends at the next cut.
 SEGMENT = 200
 
-#: Personal data: mail addresses, IPv4 addresses, and numbers of nine digits or more.
-PERSONAL = regex.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\b(?:\d{1,3}\.){3}\d{1,3}\b|\b\d(?:[ -]?\d){8,}\b")
+#: Personal data: mail addresses (tried only where a word begins), IPv4 addresses, and numbers of nine digits or more.
+PERSONAL = regex.compile(r"(?:(?<![\w.+-])|\G)[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\b(?:\d{1,3}\.){3}\d{1,3}\b|\b\d(?:[ -]?\d){8,}\b")
 
 
 class CountedText:
