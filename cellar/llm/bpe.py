@@ -8,6 +8,7 @@ end before it are final and leave the window.  Decoding keeps no more than an un
 from __future__ import annotations
 
 import codecs
+import functools
 import heapq
 import json
 import os
@@ -174,6 +175,12 @@ def tokenizer_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@functools.lru_cache(maxsize=1)
+def shared_tokenizer(file: str) -> Tokenizer:
+    """The tokenizer of a file, one per Python process: later tasks find it loaded, and the pieces of earlier ones remembered."""
+    return Tokenizer(file)
+
+
 def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
@@ -188,7 +195,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(tokenizer_file(path))
+        tokenizer = shared_tokenizer(tokenizer_file(path))
         for batch in batches:
             for part in _slices(batch):
                 ids = [tokenizer.encode(t or "") for t in part.column(at).to_pylist()]
@@ -203,7 +210,7 @@ def decode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     names, at = docs.columns, docs.columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(tokenizer_file(path))
+        tokenizer = shared_tokenizer(tokenizer_file(path))
         for batch in batches:
             for part in _slices(batch):
                 lists = part.column(at).fill_null([])

@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cellar.llm.bpe import CUT, Tokenizer, tokenizer_file
+from cellar.llm.bpe import CUT, Tokenizer, shared_tokenizer, tokenizer_file
 
 #: Characters after which a segment ends at the next cut.
 SEGMENT = 200
@@ -99,7 +99,7 @@ def edited_token_counts(docs: DataFrame, edits: Callable[[str], list[tuple[int,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(tokenizer_file(path))
+        tokenizer = shared_tokenizer(tokenizer_file(path))
         for batch in batches:
             out = []
             for text in batch.column(1).to_pylist():
