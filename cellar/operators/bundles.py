@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.functions.common import all_not_null, all_of, any_not_null
-from cellar.functions.keys import call_key, day_key, first_part, key_millis, key_subscriber
+from cellar.functions.keys import call_key, day_key, first_part, holder, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
 from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
 from cellar.operators.calls import CALL_CELLS, distinct_deliveries, with_call_key
@@ -276,6 +276,19 @@ def unbundle_to_call_rows(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
 
 
+def all_stored_calls(phone: DataFrame) -> DataFrame:
+    """Every distinct call of the table, held as a row or in a valid bundle, with how often it is held each way.
+
+    Returns ``pnum`` and the four fields, ``n_rows``, ``n_bundled`` and ``n_calls``, the greater of the two.  NULL
+    fields are equal to each other, not to ``''``.
+    """
+    rows = phone.where(any_not_null(*CALL_CELLS)).select("rowkey", *CALL_CELLS, F.lit(0).alias("bundled"))
+    bundled = decode_bundles(phone).select("rowkey", *CALL_CELLS, F.lit(1).alias("bundled"))
+    held = rows.unionAll(bundled).groupBy(holder("rowkey").alias("pnum"), *CALL_CELLS).agg(
+        F.count(F.when(F.col("bundled") == 0, 1)).alias("n_rows"), F.sum("bundled").alias("n_bundled"))
+    return held.withColumn("n_calls", F.greatest("n_rows", "n_bundled"))
+
+
 def skipped_bundles(phone: DataFrame) -> DataFrame:
     """Stored bundles that unbundling skips, with their status."""
     return validate_bundles(phone).where(F.col("status") != VALID).select("rowkey", "status")

@@ -8,11 +8,11 @@ stored when it names a subscriber and a valid start time; it is then keyed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.common import any_not_null
-from cellar.functions.keys import MAX_LONG, call_key, key_millis, key_subscriber, reverse_time_key
+from cellar.functions.keys import MAX_LONG, call_key, holder, key_millis, key_subscriber, reverse_time_key
 from cellar.functions.text import call_detail_line, call_short_line
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, local_day
 from cellar.operators.cells import latest_cells
@@ -134,6 +134,30 @@ def calls_in_period(phone: DataFrame, pnum: str, from_date: str, to_date: str, *
     return with_position(rows, ["rowkey"], name="pos", dtype="int")
 
 
+def calls_of_type(phone: DataFrame, pnum: str, type_: str) -> DataFrame:
+    """All stored call rows of one subscriber and type, whatever their time, newest first (``pos`` 1).
+
+    Rows without a type cell pass.  The key prefix reaches the Parquet scan; the exact test then drops longer
+    numbers that begin with ``pnum``.
+    """
+    own = phone.where(F.col("rowkey").startswith(pnum) & (holder("rowkey") == pnum))
+    rows = call_rows(own).where(F.col("type").isNull() | (F.col("type") == type_))
+    return with_position(rows.select("rowkey", *CALL_CELLS), ["rowkey"], name="pos", dtype="int")
+
+
+def frequent_contacts(records: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` other parties that each subscriber has most calls with: ``pnum, pos, dnum, n_calls``.
+
+    Ties go to the smaller number in byte order.  Spark keeps the first ``k`` of every map task before it shuffles
+    for the ranking, so a subscriber with very many contacts doesn't fill one task.
+    """
+    named = (F.col("pnum") != "") & (F.col("dnum") != "")
+    counts = records.where(named).select("seq", "pnum", "dnum").distinct().groupBy("pnum", "dnum").agg(
+        F.count(F.lit(1)).alias("n_calls"))
+    rank = F.row_number().over(Window.partitionBy("pnum").orderBy(F.desc("n_calls"), "dnum"))
+    return counts.withColumn("pos", rank).where(F.col("pos") <= k).select("pnum", "pos", "dnum", "n_calls")
+
+
 # Width of the time buckets that turn a period join into an equi-join.
 PERIOD_BUCKET_MS = 86_400_000
 
@@ -146,9 +170,16 @@ def period_statements(requests: DataFrame, phone: DataFrame, zone: str = DEFAULT
     for all calls).  A range join of requests to key ranges would pair every
     request with every call row of its subscriber; instead both sides are cut
     into fixed time buckets and joined on ``(pnum, bucket)``, and the exact key
-    range is applied to the matched pairs.  Requests with an invalid bound or an
-    empty period give nothing.
+    range is applied to the matched pairs.  A request's buckets are clamped to those
+    that hold calls, so a period of many years costs no more rows than there are
+    days of calls.  Requests with an invalid bound or an empty period give nothing.
     """
+    bucket = F.floor(key_millis("rowkey") / bucket_ms)
+    oldest, newest = call_rows(phone).agg(F.min(bucket), F.max(bucket)).first()
+    if oldest is None:
+        oldest, newest = 0, -1
+    first = F.greatest(F.floor(F.col("from_ms") / bucket_ms), F.lit(oldest))
+    last = F.least(F.floor(F.col("to_ms") / bucket_ms), F.lit(newest))
     req = (
         requests.select(
             "request_id",
@@ -160,16 +191,13 @@ def period_statements(requests: DataFrame, phone: DataFrame, zone: str = DEFAULT
         .where(F.col("from_ms").isNotNull() & F.col("to_ms").isNotNull() & (F.col("from_ms") < F.col("to_ms")))
         .withColumn("low", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("to_ms")).cast("string")))
         .withColumn("high", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("from_ms")).cast("string")))
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.floor(F.col("from_ms") / bucket_ms), F.floor(F.col("to_ms") / bucket_ms))),
-        )
+        .withColumn("bucket", F.explode(F.when(first <= last, F.sequence(first, last))))
     )
     rows = (
         call_rows(phone)
         .select("rowkey", *CALL_CELLS)
         .withColumn("pnum", key_subscriber("rowkey"))
-        .withColumn("bucket", F.floor(key_millis("rowkey") / bucket_ms))
+        .withColumn("bucket", bucket)
         .where(F.col("pnum").isNotNull() & F.col("bucket").isNotNull())
     )
     matched = (

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.common import any_not_null
+from cellar.functions.common import all_of, any_not_null
+from cellar.operators.ordering import with_position
 
 
 def newest_written(column: str, version: str = "seq") -> Column:
@@ -51,6 +52,37 @@ def upsert_cells(base: DataFrame, puts: DataFrame, columns: Sequence[str], key:
     return merged.select(key, *[F.coalesce(F.col(f"p.{c}"), F.col(f"b.{c}")).alias(c) for c in columns])
 
 
+def cell_history(base: DataFrame, puts: DataFrame, columns: Sequence[str], key: str = "rowkey",
+                 version: str = "seq") -> DataFrame:
+    """Every version of every cell: ``key, column_name, version, value, valid_from, valid_to``.
+
+    A base value is the oldest version and has no ``valid_from``; the newest has no ``valid_to``.  Several writes of a
+    cell at one version are one, with the greatest value in byte order.  Versions are numbered across partitions and
+    each meets its successor in a join on its number, so a key that is written very often is spread over tasks.
+    """
+    def cells(rows: DataFrame, since: Column) -> DataFrame:
+        cell = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+        return rows.select(key, since.alias("valid_from"), cell.alias("c")).select(
+            key, "c.column_name", "valid_from", "c.value").where("value IS NOT NULL")
+
+    written = cells(puts, F.col(version)).groupBy(key, "column_name", "valid_from").agg(F.max("value").alias("value"))
+    every = cells(base, F.lit(None).cast("bigint")).unionByName(written)  # NULL sorts first
+    numbered = with_position(every, ["valid_from"], group=[key, "column_name"], name="version")
+    later = numbered.select(key, "column_name", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(later, [key, "column_name", "version"], "left").select(
+        key, "column_name", "version", "value", "valid_from", "valid_to")
+
+
+def compared_rows(left: DataFrame, right: DataFrame, columns: Sequence[str], only_left: str, only_right: str,
+                  key: str = "rowkey") -> DataFrame:
+    """The rows of ``left`` for every key of either table, with ``status``: same, differs, or which table alone has the key."""
+    a, b = (df.select(key, *columns, F.lit(True).alias("there")).alias(name) for df, name in ((left, "a"), (right, "b")))
+    same = all_of(*[F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns])
+    status = (F.when(F.col("b.there").isNull(), only_left).when(F.col("a.there").isNull(), only_right)
+              .when(same, "same").otherwise("differs"))
+    return a.join(b, key, "full_outer").select(key, *[F.col(f"a.{c}").alias(c) for c in columns], status.alias("status"))
+
+
 def overwrite_rows(base: DataFrame, rows: DataFrame, columns: Sequence[str], key: str = "rowkey") -> DataFrame:
     """Replace whole rows of ``base`` by ``rows`` on matching keys, keeping other rows and adding new keys.
 

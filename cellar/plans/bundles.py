@@ -113,6 +113,18 @@ def unbundle_to_call_rows(spark: SparkSession, tables_dir: str, skipped: str | N
     return ops.unbundle_to_call_rows(phone, zone)
 
 
+def all_stored_calls(spark: SparkSession, tables_dir: str, skipped: str | None = None) -> DataFrame:
+    """Every call the phone table holds, once, whether it is a call row, part of a day bundle or both.
+
+    The bundles skipped as corrupt or invalid are written with their status to
+    ``skipped`` (a fresh folder when not given).
+    """
+    phone = _phone(spark, tables_dir)
+    skipped = skipped or scratch_path(spark, "skipped-bundles")
+    ops.skipped_bundles(phone).write.mode("errorifexists").parquet(skipped)
+    return ops.all_stored_calls(phone)
+
+
 def reconcile_bundles_with_calls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per valid bundle, calls found only in the bundle or only in the call rows of its day."""
     return ops.reconcile_bundles_with_calls(_phone(spark, tables_dir), zone)
@@ -121,11 +133,10 @@ def reconcile_bundles_with_calls(spark: SparkSession, tables_dir: str, zone: str
 def split_phone_by_shape(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Classify phone rows by shape and write one table per shape with only its columns.
 
-    The classified rows are checkpointed once, and each shape's table reads just
-    its columns from there.  Returns ``rowkey, shape``.
+    Each shape's table is written straight from the phone table, of which it reads
+    only the columns that it needs.  Returns ``rowkey, shape``.
     """
-    checkpoint_dir(spark)
-    classified = _phone(spark, tables_dir).withColumn("shape", ops.phone_shape()).checkpoint(eager=True)
+    classified = _phone(spark, tables_dir).withColumn("shape", ops.phone_shape())
     target = target or scratch_path(spark, "phone-shapes")
     for shape, columns in ops.SHAPE_COLUMNS.items():
         part = classified.where(F.col("shape") == shape).select(*columns)

@@ -38,6 +38,16 @@ def calls_in_period_by_type(spark: SparkSession, tables_dir: str, pnum: str = EX
     return ops.calls_in_period(phone, pnum, from_date, to_date, type_=type_, zone=zone)
 
 
+def outgoing_calls(spark: SparkSession, tables_dir: str, pnum: str = EXAMPLE_PNUM, type_: str = "1") -> DataFrame:
+    """All stored outgoing calls of one subscriber, newest first, without a period."""
+    return ops.calls_of_type(read_table(spark, tables_dir, "phone"), pnum, type_)
+
+
+def frequent_contacts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The other parties that each subscriber of the feed has most calls with."""
+    return ops.frequent_contacts(read_table(spark, tables_dir, "call_records"), k)
+
+
 def period_statements(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Answer every statement request in ``period_requests`` from the phone table."""
     requests = read_table(spark, tables_dir, "period_requests")

@@ -176,3 +176,27 @@ def write_table(spark: SparkSession, tables_dir: str, target: str | None = None,
         rows = cells.latest_cells(puts, PEOPLE_CELLS)
     write_keyed_table(rows, target, sources=[table_path(tables_dir, "people_updates"), existing])
     return spark.read.parquet(target)
+
+
+def people_cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each people cell has had, with the versions between which it was current."""
+    return cells.cell_history(read_table(spark, tables_dir, "people"), read_table(spark, tables_dir, "people_updates"), PEOPLE_CELLS)
+
+
+def compact_stream_store(spark: SparkSession, tables_dir: str, target: str | None = None,
+                         disagreements: str | None = None) -> DataFrame:
+    """Fold a stream's cell log into a plain keyed people table, and compare that with the batch job's table.
+
+    The folded table is written to ``target``; how many keys have each status goes to ``disagreements`` (fresh folders
+    when not given).  Returns the folded cells and the status of every key: ``same``, ``differs``, ``only_log`` or
+    ``only_batch``.
+    """
+    people, log = read_table(spark, tables_dir, "people"), read_table(spark, tables_dir, "people_log")
+    written = log.select("rowkey", "seq", *[F.when(F.col("column_name") == c, F.col("value")).alias(c) for c in PEOPLE_CELLS])
+    target = target or scratch_path(spark, "people-compacted")
+    write_keyed_table(cells.upsert_cells(people, written, PEOPLE_CELLS), target,
+                      sources=[table_path(tables_dir, t) for t in ("people", "people_log", "people_updates")])
+    batch = cells.upsert_cells(people, read_table(spark, tables_dir, "people_updates"), PEOPLE_CELLS)
+    compared = cells.compared_rows(spark.read.parquet(target), batch, PEOPLE_CELLS, "only_log", "only_batch")
+    compared.groupBy("status").count().write.mode("errorifexists").parquet(disagreements or scratch_path(spark, "people-compared"))
+    return compared

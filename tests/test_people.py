@@ -24,6 +24,8 @@ JOBS = {
     "write_table": jobs.write_table,
     "upsert_cells": jobs.upsert_cells,
     "group_by_key": jobs.group_by_key,
+    "people_cell_history": jobs.people_cell_history,
+    "compact_stream_store": jobs.compact_stream_store,
 }
 
 
