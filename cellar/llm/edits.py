@@ -18,8 +18,9 @@ from cellar.llm.bpe import CUT, Tokenizer, shared_tokenizer, tokenizer_file
 #: Characters after which a segment ends at the next cut.
 SEGMENT = 200
 
-#: Personal data: mail addresses (tried only where a word begins), IPv4 addresses, and numbers of nine digits or more.
-PERSONAL = regex.compile(r"(?:(?<![\w.+-])|\G)[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\b(?:\d{1,3}\.){3}\d{1,3}\b|\b\d(?:[ -]?\d){8,}\b")
+#: Personal data: IPv4 addresses and numbers of nine digits or more, and before them mail addresses (tried only where a word begins).
+NUMBERS = regex.compile(r"\b(?:\d{1,3}\.){3}\d{1,3}\b|\b\d(?:[ -]?\d){8,}\b")
+PERSONAL = regex.compile(r"(?:(?<![\w.+-])|\G)[\w.+-]++@[\w-]+(?:\.[\w-]+)+|" + NUMBERS.pattern)
 
 
 class CountedText:
@@ -87,7 +88,8 @@ class CountedText:
 
 def personal_data(text: str) -> list[tuple[int, int, str]]:
     """Edits that replace personal data by a mark."""
-    return [(m.start(), m.end(), "[removed]") for m in PERSONAL.finditer(text)]
+    pattern = PERSONAL if "@" in text else NUMBERS  # without that sign there is no mail address to look for
+    return [(m.start(), m.end(), "[removed]") for m in pattern.finditer(text)]
 
 
 def edited_token_counts(docs: DataFrame, edits: Callable[[str], list[tuple[int, int, str]]] = personal_data,
