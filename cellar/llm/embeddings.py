@@ -1,9 +1,11 @@
-"""Near-duplicate vectors by refining a graph of neighbours.
+"""Near-duplicate vectors by refining a graph of nearest neighbours.
 
-Each round sorts the vectors along a few random projections and compares every vector with those that follow it.  The best
-become its neighbours, and neighbours of one vector are compared with each other.  Where many vectors are all close, lists of
-a fixed length fill up; there the lists grow to the whole connected group, which is compared block by block.  Some vectors are
-then compared with all others.  Rounds go on until the graph holds nearly all of their links.
+Every vector keeps the few nearest others that are known, however far they are.  Trees of random splits give the first ones: the
+vectors are sorted by the leaves they fall into, and runs of them are compared.  Then neighbours of one vector are compared with
+each other, and the nearer ones replace others, until hardly any list changes.  Only then does the threshold decide what links.
+Where many vectors are all close, lists of a fixed length fill up; there the lists grow to the whole connected group, which is
+compared block by block.  Some vectors are then compared with all others.  More trees are grown until nearly all of their links
+are found.
 """
 
 from __future__ import annotations
@@ -13,17 +15,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.common import connected_components, stored
 
 THRESHOLD = 0.98
-#: Projections a round, sign bits of each, vectors compared along it, and neighbours that a list holds.
-PROJECTIONS, BITS, FOLLOWING, NEIGHBOURS = 4, 8, 12, 8
+#: Trees a round, splits of each, vectors compared at once along it, and those that two such runs share.
+TREES, SPLITS, RUN, SHARED = 4, 24, 512, 64
+#: Neighbours that a list holds, vectors around one that are compared with each other, and part of the lists that may still change.
+NEIGHBOURS, AROUND, CHANGING = 8, 12, 0.001
+#: Cosines of vectors in half precision are off by less than this.
+ROUNDING = 0.002
 BLOCK = 512
-#: Vectors whose links are audited, the part that has to be found, and rounds at most.
-AUDITED, RECALL, ROUNDS = 1000, 0.99, 6
+#: Vectors whose links are audited, the part that has to be found, and rounds after which the search has failed.
+AUDITED, RECALL, ROUNDS = 1000, 0.99, 30
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -42,61 +48,157 @@ def _units(vectors: DataFrame) -> DataFrame:
         "row", "space", F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
 
 
-def _along_projections(units: DataFrame, seed: int, threshold: float) -> DataFrame:
-    """(a, b, cosine) of vectors near each other along one of a few random projections."""
+def _axes(units: DataFrame, seed: int) -> dict[int, np.ndarray]:
+    """Normals of each tree's splits by vector length: differences of two vectors, so that splits fall where the vectors are."""
+    some = units.orderBy(F.xxhash64("row", F.lit(seed))).limit(2 * TREES * SPLITS).select("unit").toPandas()["unit"]
+    axes = {}
+    for size in sorted({len(v) for v in some}):
+        own = np.stack([v for v in some if len(v) == size])
+        rng = np.random.Generator(np.random.PCG64([seed, size]))
+        a, b = rng.integers(0, len(own), (2, TREES * SPLITS))
+        axes[size] = (own[a] - own[b] + rng.normal(size=(TREES * SPLITS, size)) * 1e-3).T
+    return axes
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _joined(near: np.ndarray) -> np.ndarray:
+    """The first row that links reach from each row."""
+    label = np.arange(len(near))
+    while True:
+        least = np.minimum(label, np.where(near, label, len(near)).min(1))
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _along_trees(units: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """(a, b, cosine): the nearest of the vectors in each one's leaves; without a cosine, a and b are connected by links."""
+    axes = units.sparkSession.sparkContext.broadcast(_axes(units, seed))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column(2).offsets.to_numpy())
             for size in np.unique(sizes).tolist():
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                unit = _matrix(part.column(2))
-                for k in range(PROJECTIONS):
-                    axes = np.random.Generator(np.random.PCG64([seed, k, size])).normal(size=(size, BITS + 1))
-                    at = unit @ axes
-                    bits = (at[:, :BITS] > 0) @ (1 << np.arange(BITS))
-                    yield pa.record_batch([part.column(0), part.column(1), pa.array(np.full(len(at), k)), pa.array(bits),
-                                           pa.array(at[:, BITS]), part.column(2)],
-                                          ["row", "space", "projection", "bits", "at", "unit"])
+                normals = axes.value.get(size, np.ones((size, TREES * SPLITS)))
+                sides = (_matrix(part.column(2)) @ normals > 0).reshape(len(part), TREES, SPLITS)
+                leaves = sides @ (1 << np.arange(SPLITS)[::-1])
+                for k in range(TREES):
+                    yield pa.record_batch([part.column(0), part.column(1), pa.array(np.full(len(part), k)), pa.array(leaves[:, k]),
+                                           part.column(2)], ["row", "space", "tree", "leaf", "unit"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            table = pa.Table.from_batches([batch]) if last is None else pa.concat_tables([last, pa.Table.from_batches([batch])])
-            table = table.combine_chunks()
-            old = 0 if last is None else len(last)
-            last = table.slice(max(0, len(table) - FOLLOWING))
+            table = pa.Table.from_batches([batch] if last is None else [*last.to_batches(), batch]).combine_chunks()
+            last = table.slice(max(0, len(table) - SHARED))
             rows = table["row"].to_numpy()
             lists = table["unit"].combine_chunks()
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             values = lists.flatten().to_numpy(zero_copy_only=False)
-            space = table["space"].combine_chunks().dictionary_encode().indices.to_numpy() * PROJECTIONS + table["projection"].to_numpy()
+            space = table["space"].combine_chunks().dictionary_encode().indices.to_numpy() * TREES + table["tree"].to_numpy()
             for s in np.unique(space).tolist():
                 own = np.flatnonzero(space == s)
-                unit = np.stack([values[ends[i]:ends[i + 1]] for i in own.tolist()])
-                for k in range(1, min(FOLLOWING, len(own) - 1) + 1):
-                    cosine = np.einsum("ij,ij->i", unit[:-k], unit[k:])
-                    near = np.flatnonzero((cosine >= threshold) & (own[k:] >= old))
-                    a, b = rows[own[near]], rows[own[near + k]]
-                    yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), cosine[near]], ["a", "b", "cosine"])
-
-    order = ["space", "projection", "bits", "at", "row"]
-    return (units.mapInArrow(project, "row long, space string, projection long, bits long, at double, unit array<double>")
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(compare, "a long, b long, cosine double").where("a != b").distinct())
-
-
-def _neighbours_of_neighbours(edges: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, cosine) of close vectors that are both in the list of a third one."""
-    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-    lists = both.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), False), 1, NEIGHBOURS)
-                                  .getField("b").alias("near"))
-    pairs = (lists.select("near", F.explode("near").alias("a")).select("a", F.explode("near").alias("b")).where("a < b")
-             .distinct().join(edges.select("a", "b"), ["a", "b"], "left_anti"))
+                unit = values[ends[own[0]]:ends[own[-1] + 1]].reshape(len(own), -1)
+                for start in range(0, max(1, len(own) - SHARED), RUN - SHARED):
+                    start = max(0, min(start, len(own) - RUN))
+                    here, run = rows[own[start:start + RUN]], unit[start:start + RUN]
+                    if len(here) < 2:
+                        continue
+                    cosine = run @ run.T
+                    np.fill_diagonal(cosine, -2)
+                    k = min(NEIGHBOURS, len(here) - 1)
+                    best = np.argpartition(cosine, -k, axis=1)[:, -k:]
+                    yield pa.record_batch([np.repeat(here, k), here[best].ravel(), np.take_along_axis(cosine, best, 1).ravel()],
+                                          ["a", "b", "cosine"])
+                    linked = np.flatnonzero(cosine.max(1) >= threshold)
+                    if len(linked):
+                        first = linked[_joined(cosine[np.ix_(linked, linked)] >= threshold)]
+                        yield pa.record_batch([pa.array(here[linked]), pa.array(here[first]), pa.nulls(len(linked), pa.float64())],
+                                              ["a", "b", "cosine"])
+
+    order = ["space", "tree", "leaf", "shuffled", "row"]
+    return (units.mapInArrow(place, "row long, space string, tree long, leaf long, unit array<double>")
+            .withColumn("shuffled", F.xxhash64("row", "tree", F.lit(seed))).repartitionByRange(*order).sortWithinPartitions(*order)
+            .select("row", "space", "tree", "unit").mapInArrow(compare, "a long, b long, cosine double").where("a != b"))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """The lists (a, b, cosine, fresh) that hold the nearest of ``pairs``; equally near ones are spread over the lists."""
+    order = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("a", "b"))
+    return (pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place"))
+
+
+def _halves(units: DataFrame) -> DataFrame:
+    """(row, half): the vectors in half precision, to rank neighbours by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            for size in np.unique(sizes).tolist():
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                data = pa.py_buffer(_matrix(part.column(1)).astype(np.float16).tobytes())
+                half = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * size), len(part), [None, data])
+                yield pa.record_batch([part.column(0), half.cast(pa.binary())], ["row", "half"])
+
+    return units.select("row", "unit").mapInArrow(run, "row long, half binary")
+
+
+def _offers(lists: DataFrame, halves: DataFrame) -> DataFrame:
+    """(a, b, cosine) where b is nearer to a than the last of its list, from comparing the vectors around each one."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if last is None else [*last.to_batches(), batch]).combine_chunks()
+            old = 0 if last is None else len(last)
+            last = table.slice(max(0, len(table) - AROUND + 1))
+            centre, member, fresh, bound = (table[c].to_numpy() for c in ("centre", "member", "fresh", "bound"))
+            half = table["half"].combine_chunks()
+            sizes = np.diff(np.frombuffer(half.buffers()[1], np.int32)[half.offset:half.offset + len(half) + 1])
+            for size in np.unique(sizes).tolist():
+                own = np.flatnonzero(sizes == size)
+                data = half.take(pa.array(own)).buffers()[2]
+                unit = np.frombuffer(data, np.float16, len(own) * size // 2).reshape(len(own), -1).astype(np.float32)
+                for k in range(1, min(AROUND, len(own))):
+                    p, q = own[:-k], own[k:]
+                    i = np.flatnonzero((centre[p] == centre[q]) & (fresh[p] | fresh[q]) & (q >= old))
+                    cosine = np.einsum("ij,ij->i", unit[i], unit[i + k]).astype(np.float64)
+                    p, q = p[i], q[i]
+                    for a, b in ((p, q), (q, p)):
+                        nearer = cosine > bound[a]
+                        yield pa.record_batch([member[a[nearer]], member[b[nearer]], cosine[nearer]], ["a", "b", "cosine"])
+
+    bounds = lists.groupBy("a").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0).alias("bound"))
+    members = halves.join(bounds.withColumnRenamed("a", "row"), "row").withColumnRenamed("row", "member")
+    both = lists.select(F.col("a").alias("centre"), F.col("b").alias("member"), "fresh").unionAll(lists.select("b", "a", "fresh"))
+    order = Window.partitionBy("centre").orderBy(F.desc("fresh"), F.xxhash64("centre", "member"))
+    around = (both.groupBy("centre", "member").agg(F.max("fresh").alias("fresh"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= AROUND)
+              .withColumn("any", F.max("fresh").over(Window.partitionBy("centre"))).where("any").select("centre", "member", "fresh"))
+    return (around.join(members, "member").repartition("centre").sortWithinPartitions("centre")
+            .select("centre", "member", "fresh", "bound", "half").mapInArrow(compare, "a long, b long, cosine double"))
+
+
+def _refined(lists: DataFrame, halves: DataFrame) -> DataFrame:
+    """``lists`` after comparing neighbours of one vector with each other until hardly any list changes."""
+    while True:
+        offers = _offers(lists, halves).withColumn("fresh", F.lit(True))
+        lists = stored(_nearest(lists.withColumn("fresh", F.lit(False)).unionAll(offers)), "vector-neighbours")
+        size, fresh = lists.agg(F.count("*"), F.count_if("fresh")).first()
+        if fresh <= CHANGING * size:
+            return lists
+
+
+def _links(lists: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) of neighbours that link."""
+    pairs = (lists.where(F.col("cosine") >= threshold - ROUNDING)
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     left = units.select(F.col("row").alias("a"), F.col("unit").alias("x"))
     right = units.select(F.col("row").alias("b"), F.col("unit").alias("y"))
     cosine = F.aggregate(F.zip_with("x", "y", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    return pairs.join(left, "a").join(right, "b").select("a", "b", cosine.alias("cosine")).where(F.col("cosine") >= threshold)
+    return pairs.join(left, "a").join(right, "b").where(cosine >= threshold).select("a", "b")
 
 
 def _links_in_groups(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -149,15 +251,22 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFram
     """
     rows = stored(vectors.select("vec_id", "embedding", "label").withColumn("row", F.monotonically_increasing_id()), "vectors")
     units = stored(_units(rows), "unit-vectors")
-    edges = None
+    halves = stored(_halves(units), "half-vectors")
+    lists = connected = None
     for attempt in range(ROUNDS):
-        found = _along_projections(units, attempt, threshold)
-        edges = stored(found if edges is None else found.unionAll(edges).distinct(), "vector-edges")
-        edges = stored(edges.unionAll(_neighbours_of_neighbours(edges, units, threshold)), "vector-edges")
-        groups = stored(connected_components(edges.select("a", "b")).withColumnRenamed("node", "row"), "vector-groups")
+        found = stored(_along_trees(units, attempt, threshold), "vector-leaves")
+        pairs = found.where("cosine IS NOT NULL").withColumn("fresh", F.lit(True))
+        lists = stored(_nearest(pairs if lists is None else pairs.unionAll(lists.withColumn("fresh", F.lit(False)))), "vector-neighbours")
+        lists = _refined(lists, halves)
+        joined = found.where("cosine IS NULL").select("a", "b").unionAll(_links(lists, units, threshold))
+        connected = stored(joined if connected is None else joined.unionAll(connected).distinct(), "vector-edges")
+        groups = stored(connected_components(connected).withColumnRenamed("node", "row"), "vector-groups")
         counted = stored(_links_in_groups(units, groups, threshold), "vector-links")
-        if recall(units, counted, threshold) >= RECALL:
+        part = recall(units, counted, threshold)
+        if part >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {part:.1%} of the audited links were found after {ROUNDS} rounds")
     named = groups.join(rows.select("row", "vec_id"), "row").groupBy("component").agg(F.min("vec_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return (rows.select("row", "vec_id").join(groups.join(named, "component"), "row", "left").join(counted, "row", "left")

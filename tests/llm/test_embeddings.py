@@ -30,3 +30,14 @@ def test_links_equal_all_pairs(spark):
 
 def test_no_vectors(spark):
     assert embeddings.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_lone_pairs_among_many(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40_000, 64))
+    vectors[-400:] = vectors[:400] + rng.normal(size=(400, 64)) * 0.17
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = np.flatnonzero(np.einsum("ij,ij->i", unit[:400], unit[-400:]) >= 0.98)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id for r in embeddings.linked_vectors(frame).where("n_links > 0").collect()}
+    assert len(want) > 300 and len(found & set(want.tolist())) >= 0.99 * len(want)
