@@ -5,12 +5,13 @@ vectors are sorted by the leaves they fall into, and runs of them are compared.
 each other, and the nearer ones replace others, until hardly any list changes.  Only then does the threshold decide what links.
 Where many vectors are all close, lists of a fixed length fill up; there the lists grow to the whole connected group, which is
 compared block by block.  Some vectors are then compared with all others.  More trees are grown until nearly all of their links
-are found.
+are found, of those with few links as of those with many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,10 @@ NEIGHBOURS, AROUND, CHANGING = 8, 12, 0.001
 #: Cosines of vectors in half precision are off by less than this.
 ROUNDING = 0.002
 BLOCK = 512
-#: Vectors whose links are audited, the part that has to be found, and rounds after which the search has failed.
-AUDITED, RECALL, ROUNDS = 1000, 0.99, 30
+#: Vectors that are audited at first and at most, and how many of them should have a few links.
+AUDITED, MOST, ENOUGH = 1000, 16_000, 200
+#: Part of the audited links that has to be found, and rounds after which the search has failed.
+RECALL, ROUNDS = 0.99, 30
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -223,8 +226,19 @@ def _links_in_groups(units: DataFrame, groups: DataFrame, threshold: float) -> D
             .groupBy("row").agg(F.sum("n").alias("n_links")))
 
 
-def recall(units: DataFrame, counted: DataFrame, threshold: float = THRESHOLD, audited: int = AUDITED) -> float:
-    """Part of the links of ``audited`` vectors that ``counted`` (row, n_links) holds, against all vectors."""
+class Audit(NamedTuple):
+    """Average part found of a vector's links, where they fit in a list and where they don't, and whether enough were audited."""
+
+    few: float
+    many: float
+    enough: bool
+
+
+def audit(units: DataFrame, counted: DataFrame, threshold: float = THRESHOLD, audited: int = AUDITED) -> Audit:
+    """How much ``counted`` (row, n_links) holds of the links that some vectors have with all others.
+
+    Each vector counts once, so that a large group can't hide what small ones miss.  Where links are rare, more are audited.
+    """
     some = units.orderBy(F.xxhash64("row")).limit(audited).toPandas()
     spaces = {s: (np.stack(g["unit"].to_numpy()), g["row"].to_numpy()) for s, g in some.groupby("space")}
     shared = units.sparkSession.sparkContext.broadcast(spaces)
@@ -234,12 +248,18 @@ def recall(units: DataFrame, counted: DataFrame, threshold: float = THRESHOLD, a
             spaces_here = np.array(batch.column(1).to_pylist(), dtype=object)
             for space in set(spaces_here) & shared.value.keys():
                 queries, rows = shared.value[space]
-                near = queries @ _matrix(batch.column(2).take(pa.array(np.flatnonzero(spaces_here == space)))).T >= threshold
-                yield pa.record_batch([pa.array(rows), pa.array(near.sum(1))], ["row", "n"])
+                others = _matrix(batch.column(2).take(pa.array(np.flatnonzero(spaces_here == space)))).T
+                for first in range(0, len(rows), BLOCK):
+                    near = queries[first:first + BLOCK] @ others >= threshold
+                    yield pa.record_batch([pa.array(rows[first:first + BLOCK]), pa.array(near.sum(1))], ["row", "n"])
 
-    true = units.mapInArrow(run, "row long, n long").groupBy("row").agg((F.sum("n") - 1).alias("n"))
-    found = true.join(counted, "row", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("n_links", F.lit(0))))).first()
-    return found[1] / found[0] if found[0] else 1.0
+    true = units.mapInArrow(run, "row long, n long").groupBy("row").agg((F.sum("n") - 1).alias("n")).where("n > 0")
+    part, few = F.least("n", F.coalesce("n_links", F.lit(0))) / F.col("n"), F.col("n") <= NEIGHBOURS
+    found = true.join(counted, "row", "left").agg(F.avg(F.when(few, part)), F.avg(F.when(~few, part)), F.count_if(few)).first()
+    enough = found[2] >= ENOUGH or len(some) < audited
+    if not enough and audited < MOST:
+        return audit(units, counted, threshold, min(4 * audited, MOST))
+    return Audit(*(1.0 if x is None else x for x in found[:2]), enough)
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -252,7 +272,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFram
     rows = stored(vectors.select("vec_id", "embedding", "label").withColumn("row", F.monotonically_increasing_id()), "vectors")
     units = stored(_units(rows), "unit-vectors")
     halves = stored(_halves(units), "half-vectors")
-    lists = connected = None
+    lists = connected = before = None
     for attempt in range(ROUNDS):
         found = stored(_along_trees(units, attempt, threshold), "vector-leaves")
         pairs = found.where("cosine IS NOT NULL").withColumn("fresh", F.lit(True))
@@ -262,11 +282,14 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFram
         connected = stored(joined if connected is None else joined.unionAll(connected).distinct(), "vector-edges")
         groups = stored(connected_components(connected).withColumnRenamed("node", "row"), "vector-groups")
         counted = stored(_links_in_groups(units, groups, threshold), "vector-links")
-        part = recall(units, counted, threshold)
-        if part >= RECALL:
+        part = audit(units, counted, threshold)
+        n = counted.agg(F.sum("n_links")).first()[0] or 0
+        # Where links are too rare to judge by, a round of new trees has to find nothing new.
+        if min(part.few, part.many) >= RECALL and (part.enough or n == before):
             break
+        before = n
     else:
-        raise RuntimeError(f"only {part:.1%} of the audited links were found after {ROUNDS} rounds")
+        raise RuntimeError(f"links found after {ROUNDS} rounds: {part.few:.1%} in small groups, {part.many:.1%} in large ones")
     named = groups.join(rows.select("row", "vec_id"), "row").groupBy("component").agg(F.min("vec_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return (rows.select("row", "vec_id").join(groups.join(named, "component"), "row", "left").join(counted, "row", "left")

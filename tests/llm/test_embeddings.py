@@ -41,3 +41,16 @@ def test_lone_pairs_among_many(spark):
     frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     found = {r.vec_id for r in embeddings.linked_vectors(frame).where("n_links > 0").collect()}
     assert len(want) > 300 and len(found & set(want.tolist())) >= 0.99 * len(want)
+
+
+def test_audit_sees_small_groups(spark):
+    rng = np.random.default_rng(6)
+    lone = rng.normal(size=(100, 16))
+    vectors = np.concatenate([np.repeat(rng.normal(size=(1, 16)), 600, axis=0), lone, lone])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "row long, embedding array<double>, label int")
+    units = embeddings._units(frame)
+    large_only = spark.range(600).selectExpr("id AS row", "599L AS n_links")
+    assert embeddings.audit(units, large_only) == (0.0, 1.0, True)
+    # One pair among many, which the first few audited vectors are unlikely to hold.
+    rare = units.where("row BETWEEN 600 AND 699 OR row = 799")
+    assert embeddings.audit(rare, large_only.limit(0), audited=2) == (0.0, 1.0, True)
