@@ -1,7 +1,7 @@
 """Command line for the batch jobs: ``spark-submit cellar/cli.py <job> --tables DIR [options]``.
 
 Each job reads the tables it needs from ``--tables`` (one ``<name>.parquet``
-per table) and writes to ``--target``.  Any failure is printed and ends the
+per table), or text files from ``--files``, and writes to ``--target``.  Any failure is printed and ends the
 process with exit status 1, so a scheduler sees it.
 """
 
@@ -44,6 +44,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
         p.add_argument("--target", required=True, help="location to write; must not be an input")
+    p = sub.add_parser("import-text-files", help="load delimited text files into a new people table")
+    p.add_argument("--files", required=True, help="folder holding the text files")
+    p.add_argument("--target", required=True, help="location to write; must not be an input")
     p = sub.add_parser("export-jdbc", help="append people rows as (id, name, age) to a database table")
     p.add_argument("--tables", required=True)
     p.add_argument("--url", required=True)
@@ -61,6 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.job == "export-jdbc":
             export_jdbc(read_table(spark, args.tables, "people"), args.url, args.table,
                         user=args.user, password=args.password, driver=args.driver)
+        elif args.job == "import-text-files":
+            people.import_text_files(spark, args.files, target=args.target).count()
         else:
             WRITE_JOBS[args.job](spark, args.tables, target=args.target).count()
     except Exception as exc:

@@ -18,7 +18,7 @@ from cellar.operators import cells, delimited
 from cellar.operators.delimited import PEOPLE_CELLS
 from cellar.sources.storage import refuse_overwrite_of_source, scratch_path
 from cellar.sources.tables import holds_table, read_table, table_path, write_keyed_table
-from cellar.sources.text import read_lines, write_lines
+from cellar.sources.text import read_delimited_files, read_lines, write_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +55,16 @@ def import_delimited(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+def import_text_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
+    """Load the delimited text files in ``files`` into a new keyed people table; the last line of a key wins it.
+
+    Files count in byte order of their names.
+    """
+    target = target or scratch_path(spark, "people-files")
+    write_keyed_table(delimited.import_lines(read_delimited_files(spark, files)), target, sources=[files])
+    return spark.read.parquet(target)
+
+
 def import_delimited_sorted(spark: SparkSession, tables_dir: str, mapping=(2, 3, 4),
                             target: str | None = None) -> DataFrame:
     """Load landed lines where the bytewise greatest valid line of a key wins it.

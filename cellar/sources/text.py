@@ -17,6 +17,16 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(path)))
 
 
+def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``file_name, line_no, value`` where lines end at LF, CR or CR LF.
+
+    A byte-order mark that opens a file is dropped.  ``file_name`` is the plain
+    path: Spark gives it as a URI, whose escapes sort differently.
+    """
+    plain = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return number_lines(raw_lines(spark.read.text(path))).withColumn("file_name", plain)
+
+
 def raw_lines(text: DataFrame) -> DataFrame:
     """Tag lines read by the text source with their file and the start of their split."""
     return text.select(

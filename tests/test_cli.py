@@ -25,3 +25,18 @@ def test_jdbc_rows_keep_key_name_and_age(spark):
 
     df = spark.createDataFrame([("2001", "ann", None, "170")], "rowkey string, name string, age string, height string")
     assert [tuple(r) for r in people_rows_for_jdbc(df).collect()] == [("2001", "ann", None)]
+
+
+def test_text_files_are_imported(spark, tmp_path):
+    folder, target = tmp_path / "landed", str(tmp_path / "people")
+    folder.mkdir()
+    (folder / "a b.txt").write_bytes(b"\xef\xbb\xbfk1,old,1,2\r\nk2,ann,3,4\rk2,bob, 5,6\n,none,1,2\nk3,short\nk5,first,1,2\n")
+    (folder / "a!b.txt").write_bytes("k5,last,1,2\nk1,mid,1,2\nk4,é,7,8,,\r\nk4,é,9,8".encode())
+    (folder / "a+b.txt").write_bytes(b"k1,new,1,2\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "12")
+    try:
+        assert cli.main(["import-text-files", "--files", str(folder), "--target", target]) == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [
+        ("k1", "new", "1", "2"), ("k2", "bob", " 5", "6"), ("k4", "é", "9", "8"), ("k5", "last", "1", "2")]
