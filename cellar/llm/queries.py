@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, contamination, edits, embeddings, language, lines, pages, passages, quality, similar
+from cellar.llm import bpe, contamination, edits, embeddings, language, lines, nearest, pages, passages, quality, similar
 from cellar.sources.tables import read_table
 
 
@@ -72,6 +72,11 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.linked_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the twenty others with the highest inner product of whole-number components."""
+    return nearest.highest_scores(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extracted_pages(read_table(spark, tables_dir, "pages")).select(
