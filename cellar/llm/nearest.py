@@ -56,13 +56,15 @@ def visit(points: np.ndarray, row: np.ndarray, ident: np.ndarray, queries: np.nd
             return
         by_leaf = np.argsort(leaf, kind="stable")
         cuts = np.flatnonzero(np.diff(leaf[by_leaf])) + 1
+        offers = []
         for asking in np.split(going[by_leaf], cuts):
             here = parts[order[asking[0], step]]
             scores = queries[asking] @ points[here].T
             i, j = np.nonzero(scores >= best.least[asking, None])
             other = row[here[j]] != own[asking[i]]
             i, j = i[other], j[other]
-            best.offer(asking[i], scores[i, j], ident[here[j]])
+            offers.append((asking[i], scores[i, j], ident[here[j]]))
+        best.offer(*(np.concatenate(x) for x in zip(*offers)))
 
 
 def _search(points: DataFrame, queries: pa.Table, least: np.ndarray, k: int) -> DataFrame:
