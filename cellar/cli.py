@@ -34,6 +34,8 @@ WRITE_JOBS = {
     "rebuild-bundles": bundles.rebuild_day_bundles,
     "migrate-bundles": bundles.migrate_calls_to_bundles,
     "split-shapes": bundles.split_phone_by_shape,
+    "repair-bundles": bundles.repair_bundles,
+    "store-contacts": calls.store_contacts,
 }
 
 

@@ -52,8 +52,3 @@ def holder(rowkey: ColumnOrName) -> Column:
     """The key up to its last ``'_'`` (the whole key when it has none): whose row it is, whatever follows."""
     rk = col(rowkey)
     return F.when(rk.contains("_"), F.regexp_extract(rk, r"(?s)^(.*)_", 1)).otherwise(rk)
-
-
-def first_part(rowkey: ColumnOrName) -> Column:
-    """The key up to its first ``'_'`` (the whole key when it has none)."""
-    return F.substring_index(col(rowkey), "_", 1)

@@ -86,6 +86,13 @@ def day_start_millis(day: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
     return _wall_clock_millis(F.concat(col(day), F.lit("000000")), zone)
 
 
+def day_number(date: ColumnOrName) -> Column:
+    """Days from 1970-01-01 to the day that a valid ``yyyyMMddHHmmss`` time names; NULL if it names none."""
+    date = col(date)
+    midnight = F.try_make_timestamp_ntz(_digits(date, 1, 4), _digits(date, 5, 2), _digits(date, 7, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.unix_date(F.to_date(midnight))
+
+
 def local_millis(ms: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock milliseconds in ``zone`` of the instant ``ms``, counted from 1970-01-01.
 

@@ -193,24 +193,52 @@ def parse_bundle(buf: bytes) -> tuple[str, list[tuple[bytes | None, ...]] | None
     return VALID, [tuple(c) for c in calls]
 
 
+def _field(key: int, payload: bytes) -> bytes:
+    """One wire-type-2 field with a one-byte key and the shortest length."""
+    size, n = bytearray(), len(payload)
+    while n >= 0x80:
+        size.append((n & 0x7F) | 0x80)
+        n >>= 7
+    size.append(n)
+    return bytes([key]) + bytes(size) + payload
+
+
+def _is_whole(body: bytes) -> bool:
+    """Whether a call body is well-formed to its end and holds fields 1 to 4, all of them length-delimited."""
+    held = set()
+    try:
+        for number, wire_type, _, _ in _fields(body, 0, len(body)):
+            if 1 <= number <= 4:
+                if wire_type != 2:
+                    return False
+                held.add(number)
+    except Corrupt:
+        return False
+    return len(held) == 4
+
+
+def whole_calls(buf: bytes) -> tuple[bytes, int]:
+    """A valid bundle of the calls in ``buf`` that are still whole, and how many they are.
+
+    Fields are read up to the first one that is malformed or cut off.  Calls keep their order and their bodies, byte for
+    byte; everything else is dropped.
+    """
+    kept = []
+    try:
+        for number, wire_type, a, b in _fields(buf, 0, len(buf)):
+            if number == 1 and wire_type == 2 and _is_whole(buf[a:b]):
+                kept.append(_field(int(BUNDLE_CALL_KEY, 16), buf[a:b]))
+    except Corrupt:
+        pass  # What follows a fault has no known beginning.
+    return b"".join(kept), len(kept)
+
+
 def encode_bundle(calls) -> bytes:
     """Bundle bytes of ``(dnum, date, length, type)`` text tuples; the plain-Python counterpart of
     :func:`encode_calls`, used to check round trips."""
 
-    def varint(n: int) -> bytes:
-        out = bytearray()
-        while True:
-            if n < 0x80:
-                out.append(n)
-                return bytes(out)
-            out.append((n & 0x7F) | 0x80)
-            n >>= 7
-
-    def field(key: int, payload: bytes) -> bytes:
-        return bytes([key]) + varint(len(payload)) + payload
-
     out = bytearray()
     for call in calls:
-        body = b"".join(field(int(k, 16), v.encode("utf-8")) for k, v in zip(CALL_FIELD_KEYS, call))
-        out += field(int(BUNDLE_CALL_KEY, 16), body)
+        body = b"".join(_field(int(k, 16), v.encode("utf-8")) for k, v in zip(CALL_FIELD_KEYS, call))
+        out += _field(int(BUNDLE_CALL_KEY, 16), body)
     return bytes(out)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.functions.common import all_not_null, all_of, any_not_null
-from cellar.functions.keys import call_key, day_key, first_part, holder, key_millis, key_subscriber
+from cellar.functions.keys import call_key, day_key, holder, key_millis, key_subscriber
 from cellar.functions.times import DEFAULT_ZONE, local_day
-from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, with_call_hex
+from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, whole_calls, with_call_hex
 from cellar.operators.calls import CALL_CELLS, distinct_deliveries, with_call_key
 
 CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
@@ -104,6 +104,33 @@ def validate_bundles(phone: DataFrame) -> DataFrame:
     return parse_bundles(phone).select("rowkey", "status", "n_calls")
 
 
+def repair_bundles(phone: DataFrame) -> DataFrame:
+    """Bundles that are corrupt or invalid, cut down to their whole calls: ``rowkey, dayPhone, n_calls, status, damaged``.
+
+    ``status`` is what the bundle was and ``damaged`` its bytes; every ``dayPhone`` returned is valid, and empty when no
+    call is whole.
+    """
+
+    def repair(batches: Iterator):
+        import pyarrow as pa
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, PARSE_SLICE_ROWS):
+                part = batch.slice(start, PARSE_SLICE_ROWS)
+                blobs = part.column(1).to_pylist()
+                statuses = [parse_bundle(blob)[0] for blob in blobs]
+                damaged = [i for i, status in enumerate(statuses) if status != VALID]
+                repaired = [whole_calls(blobs[i]) for i in damaged]
+                yield pa.record_batch(
+                    [part.column(0).take(pa.array(damaged, pa.int64())), pa.array([r[0] for r in repaired], pa.binary()),
+                     pa.array([r[1] for r in repaired], pa.int32()), pa.array([statuses[i] for i in damaged], pa.string()),
+                     pa.array([blobs[i] for i in damaged], pa.binary())],
+                    names=["rowkey", "dayPhone", "n_calls", "status", "damaged"])
+
+    stored = phone.where(F.col("dayPhone").isNotNull()).select("rowkey", "dayPhone")
+    return stored.mapInArrow(repair, "rowkey string, dayPhone binary, n_calls int, status string, damaged binary")
+
+
 def explode_calls(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per call of the valid bundles: ``*keep, pos`` (1-based) and the four fields."""
     return (
@@ -261,14 +288,14 @@ def migrate_calls_to_bundles(phone: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     return lists.join(existing, on="rowkey", how="left_anti")
 
 
-def unbundle_to_call_rows(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Expand valid bundles into call rows keyed by each call's own time.
+def unbundle_to_call_rows(parsed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Expand parsed bundles (see :func:`parse_bundles`) into call rows keyed by each call's own time.
 
-    The subscriber is the bundle key up to its first ``'_'``.  Calls with an
+    The subscriber is the bundle key up to its last ``'_'``.  Calls with an
     invalid date are skipped.  When calls collide on a key the later one in list
     order wins, and across bundles the one from the greater bundle key.
     """
-    calls = decode_bundles(phone).withColumn("key", call_key(first_part("rowkey"), "date", zone))
+    calls = explode_calls(parsed, ["rowkey"]).withColumn("key", call_key(holder("rowkey"), "date", zone))
     calls = calls.where(F.col("key").isNotNull())
     best = F.max(F.struct(F.col("rowkey").alias("src"), "pos", *CALL_FIELDS))
     return calls.groupBy(F.col("key").alias("rowkey")).agg(best.alias("w")).select(
@@ -276,65 +303,47 @@ def unbundle_to_call_rows(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
 
 
-def all_stored_calls(phone: DataFrame) -> DataFrame:
+def all_stored_calls(phone: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every distinct call of the table, held as a row or in a valid bundle, with how often it is held each way.
 
-    Returns ``pnum`` and the four fields, ``n_rows``, ``n_bundled`` and ``n_calls``, the greater of the two.  NULL
-    fields are equal to each other, not to ``''``.
+    ``parsed`` are the table's parsed bundles.  Returns ``pnum`` and the four fields, ``n_rows``, ``n_bundled`` and
+    ``n_calls``, the greater of the two.  NULL fields are equal to each other, not to ``''``.
     """
     rows = phone.where(any_not_null(*CALL_CELLS)).select("rowkey", *CALL_CELLS, F.lit(0).alias("bundled"))
-    bundled = decode_bundles(phone).select("rowkey", *CALL_CELLS, F.lit(1).alias("bundled"))
+    bundled = explode_calls(parsed, ["rowkey"]).select("rowkey", *CALL_CELLS, F.lit(1).alias("bundled"))
     held = rows.unionAll(bundled).groupBy(holder("rowkey").alias("pnum"), *CALL_CELLS).agg(
         F.count(F.when(F.col("bundled") == 0, 1)).alias("n_rows"), F.sum("bundled").alias("n_bundled"))
     return held.withColumn("n_calls", F.greatest("n_rows", "n_bundled"))
 
 
-def skipped_bundles(phone: DataFrame) -> DataFrame:
-    """Stored bundles that unbundling skips, with their status."""
-    return validate_bundles(phone).where(F.col("status") != VALID).select("rowkey", "status")
+def skipped_bundles(parsed: DataFrame) -> DataFrame:
+    """Parsed bundles that hold no calls because they are corrupt or invalid, with their status."""
+    return parsed.where(F.col("status") != VALID).select("rowkey", "status")
 
 
-def reconcile_bundles_with_calls(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def reconcile_bundles_with_calls(phone: DataFrame, parsed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Compare each valid bundle with the call rows of the same subscriber and day.
 
-    Returns ``rowkey, n_bundle, n_rows, n_only_bundle, n_only_rows``, counting
-    multiplicity; NULL cells compare equal.  Both sides are first counted per
-    distinct call tuple, so the comparison joins counts, not rows.
+    ``parsed`` are the table's parsed bundles.  Returns ``rowkey, n_bundle, n_rows, n_only_bundle, n_only_rows``, counting
+    multiplicity; NULL cells compare equal.  Both sides are counted per distinct call first, so that one aggregation of the
+    counts compares them.
     """
-    parsed = parse_bundles(phone)
-    bundles = _with_key_time(parsed.where(F.col("status") == VALID).select("rowkey", "calls"), zone)
-    # A bundle whose key is not pnum_<19 digits> has no day: it is kept, and no call row matches it.
-    in_bundle = (
-        bundles.select("rowkey", F.explode("calls").alias("c"))
-        .select("rowkey", *[F.col(f"c.{f}").alias(f) for f in CALL_FIELDS])
-        .groupBy("rowkey", *CALL_FIELDS)
-        .agg(F.count(F.lit(1)).alias("b"))
-    )
+    valid = parsed.where(F.col("status") == VALID)
+    none = F.lit(0).cast("bigint")
+    in_bundle = explode_calls(parsed, ["rowkey"]).groupBy("rowkey", *CALL_FIELDS).agg(F.count("*").alias("b")).withColumn("r", none)
     rows = _with_key_time(phone.where(any_not_null(*CALL_CELLS)).select("rowkey", *CALL_CELLS), zone)
-    row_counts = (
-        rows.where(F.col("pnum").isNotNull() & F.col("day").isNotNull()).groupBy("pnum", "day", *CALL_CELLS).agg(F.count(F.lit(1)).alias("r"))
-    )
-    in_rows = bundles.select("rowkey", "pnum", "day").join(row_counts, on=["pnum", "day"]).select(
-        *[F.col(k).alias(f"r_{k}") for k in ("rowkey", *CALL_FIELDS)], "r"
-    )
-    keys = ["rowkey", *CALL_FIELDS]
-    cond = all_of(*[F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys])
-    both = in_bundle.join(in_rows, on=cond, how="full_outer").select(
-        F.coalesce(F.col("rowkey"), F.col("r_rowkey")).alias("rowkey"),
-        F.coalesce(F.col("b"), F.lit(0)).alias("b"),
-        F.coalesce(F.col("r"), F.lit(0)).alias("r"),
-    )
-    sums = both.groupBy("rowkey").agg(
-        F.sum("b").alias("n_bundle"),
-        F.sum("r").alias("n_rows"),
-        F.sum(F.greatest(F.col("b") - F.col("r"), F.lit(0))).alias("n_only_bundle"),
-        F.sum(F.greatest(F.col("r") - F.col("b"), F.lit(0))).alias("n_only_rows"),
-    )
-    out = bundles.select("rowkey").join(sums, on="rowkey", how="left")
-    return out.select(
-        "rowkey", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
-                    for c in ("n_bundle", "n_rows", "n_only_bundle", "n_only_rows")]
-    )
+    counted = rows.where(F.col("day").isNotNull()).groupBy("pnum", "day", *CALL_CELLS).agg(F.count("*").alias("r"))
+    # A bundle whose key is not pnum_<19 digits> has no day, so no call row is joined to it.
+    days = _with_key_time(valid.select("rowkey"), zone).where(F.col("day").isNotNull())
+    in_rows = counted.join(days, ["pnum", "day"]).select("rowkey", *CALL_CELLS, none.alias("b"), "r")
+    # A bundle without calls is counted, too.
+    every = in_bundle.unionByName(in_rows).unionByName(
+        valid.select("rowkey", *[F.lit(None).cast("string").alias(f) for f in CALL_FIELDS], none.alias("b"), none.alias("r")))
+    sums = every.groupBy("rowkey", *CALL_FIELDS).agg(F.sum("b").alias("b"), F.sum("r").alias("r")).groupBy("rowkey").agg(
+        F.sum("b").alias("n_bundle"), F.sum("r").alias("n_rows"),
+        F.sum(F.greatest(F.col("b") - F.col("r"), none)).alias("n_only_bundle"),
+        F.sum(F.greatest(F.col("r") - F.col("b"), none)).alias("n_only_rows"))
+    return sums.select("rowkey", *[F.col(c).cast("int").alias(c) for c in ("n_bundle", "n_rows", "n_only_bundle", "n_only_rows")])
 
 
 SHAPE_COLUMNS = {

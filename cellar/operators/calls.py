@@ -16,8 +16,9 @@ from cellar.functions.keys import MAX_LONG, call_key, holder, key_millis, key_su
 from cellar.functions.text import call_detail_line, call_short_line
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, local_day
 from cellar.operators.cells import latest_cells
-from cellar.operators.ordering import with_position
+from cellar.operators.ordering import with_position, with_running
 from cellar.operators.scan import prefix_predicate, value_predicate
+from cellar.sources.storage import checkpoint_dir
 
 CALL_CELLS = ("dnum", "date", "length", "type")
 NO_SUBSCRIBER = "no_subscriber"
@@ -257,3 +258,44 @@ def subscriber_day_summary(phone: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
         F.coalesce(F.sum(length), F.lit(0)).cast("decimal(38,0)").alias("total_length"),
         F.count(F.when(length.isNull(), 1)).alias("n_without_length"),
     )
+
+
+def overlapping_calls(records: DataFrame, unit: int = 1, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Calls of one subscriber that have time in common with others: ``seq, pnum, date, length, n_overlaps``.
+
+    A call takes ``length`` times ``unit`` seconds from its date; calls without a subscriber, a valid date or a length of 1 to
+    9 digits above 0 take no part.  A sweep over each subscriber's starts and ends counts, for every call, the calls that
+    began before its end, less those that were over by its start and itself, so no calls are paired.
+    """
+    calls = with_call_key(records.select("seq", "pnum", "date", "length").distinct(), zone).where("reason IS NULL")
+    calls = calls.where(F.col("length").rlike(r"^[0-9]{1,9}\z")).withColumn("end", F.col("ms") + F.col("length").cast("bigint") * unit * 1000)
+    ends = F.array(F.struct(F.col("ms").alias("at"), F.lit(1).alias("start")), F.struct(F.col("end").alias("at"), F.lit(0).alias("start")))
+    events = calls.where(F.col("end") > F.col("ms")).select("seq", "pnum", "date", "length", F.inline(ends))
+    # Ends come before starts of the same time, as a call doesn't hold its last instant.
+    swept = with_running(events, ["at", "start"], ["pnum"],
+                         sums={"began": F.col("start").cast("bigint"), "over": (1 - F.col("start")).cast("bigint")})
+    counted = swept.groupBy("seq", "pnum", "date", "length").agg(
+        (F.sum(F.when(F.col("start") == 0, F.col("began")).otherwise(-F.col("over"))) - 1).alias("n_overlaps"))
+    return counted.where("n_overlaps > 0")
+
+
+def number_spellings(records: DataFrame) -> DataFrame:
+    """Subscriber numbers that are probably one: ``pnum_a, pnum_b, kind, n_calls_a, n_calls_b``.
+
+    The core of a number is what follows a leading ``+86`` or ``0086``.  Two numbers match as ``prefix`` if their cores are
+    equal, and as ``digit`` if one core is the other with one character more.  The index holds every core with each of its
+    characters left out; looking the cores up in it finds the pairs.
+    """
+    calls = records.where("pnum != ''").select("pnum", "seq").distinct().groupBy("pnum").agg(F.count("*").alias("n_calls"))
+    checkpoint_dir(records.sparkSession)
+    numbers = calls.withColumn("core", F.regexp_replace("pnum", r"\A(\+86|0086)", "")).checkpoint()
+    spelt = numbers.groupBy("core").agg(F.collect_list(F.struct("pnum", "n_calls")).alias("spellings"))  # three at most
+    size = F.length("core")
+    shorter = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(F.substring(F.col("core"), F.lit(1), i - 1), F.substring(F.col("core"), i + 1, size)))
+    left_out = spelt.where(size > 0).select(F.col("spellings").alias("others"), F.explode(F.array_distinct(shorter)).alias("core"))
+    digit = spelt.join(left_out, "core").select("spellings", "others", F.lit("digit").alias("kind"))
+    prefix = spelt.where(F.size("spellings") > 1).select("spellings", F.col("spellings").alias("others"), F.lit("prefix").alias("kind"))
+    pairs = digit.unionAll(prefix).select(F.explode("spellings").alias("x"), "others", "kind").select("x", F.explode("others").alias("y"), "kind")
+    pairs = pairs.where((F.col("kind") == "digit") | (F.col("x.pnum") < F.col("y.pnum")))
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    return pairs.select(a["pnum"].alias("pnum_a"), b["pnum"].alias("pnum_b"), "kind", a["n_calls"].alias("n_calls_a"), b["n_calls"].alias("n_calls_b"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.common import all_of, any_not_null
-from cellar.operators.ordering import with_position
+from cellar.operators.ordering import with_position, with_running
 
 
 def newest_written(column: str, version: str = "seq") -> Column:
@@ -73,6 +73,25 @@ def cell_history(base: DataFrame, puts: DataFrame, columns: Sequence[str], key:
         key, "column_name", "version", "value", "valid_from", "valid_to")
 
 
+def cells_as_of(log: DataFrame, puts: DataFrame, columns: Sequence[str], key: str = "rowkey", version: str = "seq") -> DataFrame:
+    """For every cell version in ``log`` (``rowkey, column_name, seq, value``), the cell that ``puts`` had led to by then.
+
+    Returns the log's four columns, each different row once, with ``held``, the value of the newest put up to that version
+    that wrote the column (ties: the greatest value), and ``held_seq``, the version of that put; both are NULL if there was
+    none.  Rows without a key, column or version drop out.
+    """
+    names = [key, "column_name", version]
+    written = puts.select(key, version, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("c"))
+    written = written.select(*[F.col(c) for c in (key, "c.column_name", version, "c.value")]).where("value IS NOT NULL").groupBy(*names).agg(
+        F.max("value").alias("value"))
+    asked = log.select(*names, "value").distinct().withColumn("asked", F.lit(True))
+    every = written.withColumn("asked", F.lit(False)).unionByName(asked).dropna(subset=names)
+    put = F.when(~F.col("asked"), F.struct(F.col(version).alias("seq"), "value"))
+    # At equal versions the put comes first.
+    swept = with_running(every, [version, "asked"], [key, "column_name"], lasts={"put": put})
+    return swept.where("asked").select(*names, "value", F.col("put.value").alias("held"), F.col("put.seq").alias("held_seq"))
+
+
 def compared_rows(left: DataFrame, right: DataFrame, columns: Sequence[str], only_left: str, only_right: str,
                   key: str = "rowkey") -> DataFrame:
     """The rows of ``left`` for every key of either table, with ``status``: same, differs, or which table alone has the key."""

@@ -100,6 +100,14 @@ def migrate_calls_to_bundles(spark: SparkSession, tables_dir: str, target: str |
     return new
 
 
+def _parsed(spark: SparkSession, phone: DataFrame) -> DataFrame:
+    """The parsed bundles of ``phone``, stored, so that jobs which need them more than once parse each bundle once."""
+    parsed = ops.parse_bundles(phone)
+    path = scratch_path(spark, "parsed-bundles")
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def unbundle_to_call_rows(spark: SparkSession, tables_dir: str, skipped: str | None = None,
                           zone: str = DEFAULT_ZONE) -> DataFrame:
     """Expand every valid bundle into keyed call rows.
@@ -107,10 +115,9 @@ def unbundle_to_call_rows(spark: SparkSession, tables_dir: str, skipped: str | N
     The bundles skipped as corrupt or invalid are written with their status to
     ``skipped`` (a fresh folder when not given).
     """
-    phone = _phone(spark, tables_dir)
-    skipped = skipped or scratch_path(spark, "skipped-bundles")
-    ops.skipped_bundles(phone).write.mode("errorifexists").parquet(skipped)
-    return ops.unbundle_to_call_rows(phone, zone)
+    parsed = _parsed(spark, _phone(spark, tables_dir))
+    ops.skipped_bundles(parsed).write.mode("errorifexists").parquet(skipped or scratch_path(spark, "skipped-bundles"))
+    return ops.unbundle_to_call_rows(parsed, zone)
 
 
 def all_stored_calls(spark: SparkSession, tables_dir: str, skipped: str | None = None) -> DataFrame:
@@ -120,14 +127,31 @@ def all_stored_calls(spark: SparkSession, tables_dir: str, skipped: str | None =
     ``skipped`` (a fresh folder when not given).
     """
     phone = _phone(spark, tables_dir)
-    skipped = skipped or scratch_path(spark, "skipped-bundles")
-    ops.skipped_bundles(phone).write.mode("errorifexists").parquet(skipped)
-    return ops.all_stored_calls(phone)
+    parsed = _parsed(spark, phone)
+    ops.skipped_bundles(parsed).write.mode("errorifexists").parquet(skipped or scratch_path(spark, "skipped-bundles"))
+    return ops.all_stored_calls(phone, parsed)
 
 
 def reconcile_bundles_with_calls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per valid bundle, calls found only in the bundle or only in the call rows of its day."""
-    return ops.reconcile_bundles_with_calls(_phone(spark, tables_dir), zone)
+    phone = _phone(spark, tables_dir)
+    return ops.reconcile_bundles_with_calls(phone, _parsed(spark, phone), zone)
+
+
+def repair_bundles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Cut every damaged bundle down to the calls that are still whole: ``rowkey, dayPhone, n_calls``.
+
+    The damaged bundles go to ``<target>-set-aside`` as they were, with their status.  The phone table with the repaired
+    ones, all other rows and cells unchanged, is written to ``target``.
+    """
+    target = (target or scratch_path(spark, "phone-repaired")).rstrip("/")
+    phone = _phone(spark, tables_dir)
+    work = scratch_path(spark, "repaired-bundles")
+    ops.repair_bundles(phone).write.parquet(work)
+    repaired = spark.read.parquet(work)
+    repaired.select("rowkey", F.col("damaged").alias("dayPhone"), "status").write.mode("errorifexists").parquet(f"{target}-set-aside")
+    write_keyed_table(ops.replace_bundles(phone, repaired), target, sources=[table_path(tables_dir, "phone")])
+    return repaired.select("rowkey", "dayPhone", "n_calls")
 
 
 def split_phone_by_shape(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from cellar.functions import keys
 from cellar.functions.text import padded_number
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, render_compact_time
 from cellar.operators import calls as ops
+from cellar.operators import contacts
 from cellar.sources.storage import scratch_path
-from cellar.sources.tables import read_table, table_path, write_keyed_table
+from cellar.sources.tables import holds_table, read_table, sorted_by_key, table_path, write_keyed_table
 
 # Subscriber and period the statement examples ask about (May of the feed's year).
 EXAMPLE_PNUM = "18655501234"
@@ -130,3 +131,31 @@ def format_call_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscriber_day_summary(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per subscriber and local day of the stored calls: counts by direction and total length."""
     return ops.subscriber_day_summary(read_table(spark, tables_dir, "phone"), zone)
+
+
+def overlapping_calls(spark: SparkSession, tables_dir: str, unit: int = 1, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Calls that one subscriber seems to have made at the same time; ``unit`` is the number of seconds in a unit of length."""
+    return ops.overlapping_calls(read_table(spark, tables_dir, "call_records"), unit, zone)
+
+
+def number_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriber numbers of the feed that are probably different spellings of one."""
+    return ops.number_spellings(read_table(spark, tables_dir, "call_records"))
+
+
+def store_contacts(spark: SparkSession, tables_dir: str, target: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Add the feed's summaries of other parties per subscriber and day to those at ``target``, without reading the latter."""
+    sketches = contacts.contact_sketches(read_table(spark, tables_dir, "call_records"), zone)
+    sorted_by_key(sketches, "pnum").write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def distinct_contacts(spark: SparkSession, tables_dir: str, stored: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """About how many different parties each request's subscriber had calls with in its span of days.
+
+    ``stored`` holds summaries written by :func:`store_contacts`; without it, the feed's are stored first.
+    """
+    stored = stored or scratch_path(spark, "contacts")
+    if not holds_table(spark, stored):
+        store_contacts(spark, tables_dir, stored, zone)
+    return contacts.contacts_in_spans(read_table(spark, tables_dir, "period_requests"), spark.read.parquet(stored), zone)

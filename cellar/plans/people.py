@@ -16,7 +16,7 @@ from cellar.functions.text import join_fields as join_cells
 from cellar.functions.text import split_fields, utf8_bytes
 from cellar.operators import cells, delimited
 from cellar.operators.delimited import PEOPLE_CELLS
-from cellar.sources.storage import refuse_overwrite_of_source, scratch_path
+from cellar.sources.storage import refuse_overwrite_of_source, scratch_path, set_in_place
 from cellar.sources.tables import holds_table, read_table, table_path, write_keyed_table
 from cellar.sources.text import read_delimited_files, read_lines, write_lines
 
@@ -166,28 +166,31 @@ def upsert_cells(spark: SparkSession, tables_dir: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-def write_table(spark: SparkSession, tables_dir: str, target: str | None = None,
-                existing: str | None = None) -> DataFrame:
-    """Bulk-write the put log as a keyed table, a repeated key overwriting cell by cell.
+def write_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Bulk-write the put log as a keyed table at ``target``, a repeated key overwriting cell by cell.
 
-    With ``existing`` (a keyed table already holding rows) the puts are merged
-    into its rows as :func:`upsert_cells` does and the result goes to
-    ``target``, which must differ from every input.  A ``target`` that already
-    holds a table is such a table itself: it stays as it is, and the merged one
-    is written to a new folder beside it, which the returned rows come from.
+    When ``target`` already holds a table, the puts are merged into its rows as :func:`upsert_cells` does.  The merged
+    table is written beside it and then takes its place; the old one stays in a folder ``<target>-before-<id>``.
     """
     puts = read_table(spark, tables_dir, "people_updates")
+    sources = [table_path(tables_dir, "people_updates")]
     target = target or scratch_path(spark, "people-written")
-    if existing is None and holds_table(spark, target):
-        existing, target = target, f"{target.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    if existing is not None:
-        rows = cells.upsert_cells(spark.read.parquet(existing), puts, PEOPLE_CELLS)
-    else:
-        rows = cells.latest_cells(puts, PEOPLE_CELLS)
-    write_keyed_table(rows, target, sources=[table_path(tables_dir, "people_updates"), existing])
+    if not holds_table(spark, target):
+        write_keyed_table(cells.latest_cells(puts, PEOPLE_CELLS), target, sources=sources)
+        return spark.read.parquet(target)
+    refuse_overwrite_of_source(target, sources)
+    merged = f"{target.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    write_keyed_table(cells.upsert_cells(spark.read.parquet(target), puts, PEOPLE_CELLS), merged, sources=sources)
+    set_in_place(spark, merged, target)
     return spark.read.parquet(target)
 
 
+def cells_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every cell that the log says was written, the cell that the put log held at that version."""
+    log, puts = read_table(spark, tables_dir, "people_log"), read_table(spark, tables_dir, "people_updates")
+    return cells.cells_as_of(log, puts, PEOPLE_CELLS)
+
+
 def people_cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that each people cell has had, with the versions between which it was current."""
     return cells.cell_history(read_table(spark, tables_dir, "people"), read_table(spark, tables_dir, "people_updates"), PEOPLE_CELLS)

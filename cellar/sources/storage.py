@@ -58,3 +58,21 @@ def refuse_overwrite_of_source(target: str, sources) -> None:
     for s in sources:
         if s is not None and same_path(target, s):
             raise ValueError(f"refusing to write {target!r}: it is also an input of this job")
+
+
+def set_in_place(spark: SparkSession, new: str, target: str) -> str:
+    """Move the folder ``new`` to ``target`` and return where the folder that was there has gone.
+
+    Nothing is deleted: the old folder stays beside the new one under a name of its own.  If the second move fails, the
+    first one is undone.
+    """
+    jvm = spark.sparkContext._jvm
+    before = f"{target.rstrip('/')}-before-{uuid.uuid4().hex[:12]}"
+    old, fresh, kept = (jvm.org.apache.hadoop.fs.Path(p) for p in (target, new, before))
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(old, kept):
+        raise OSError(f"cannot move {target!r} aside")
+    if not fs.rename(fresh, old):
+        fs.rename(kept, old)
+        raise OSError(f"cannot move {new!r} to {target!r}")
+    return before

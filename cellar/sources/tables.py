@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellar.sources.storage import refuse_overwrite_of_source
+from cellar.sources.storage import refuse_overwrite_of_source, scratch_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,8 +63,27 @@ def write_keyed_table(df: DataFrame, path: str, *, key: str = "rowkey", sources=
 
 
 def recreate_table(spark: SparkSession, name: str, schema: str, path: str | None = None) -> DataFrame:
-    """Drop catalog table ``name`` if it exists and create it empty with ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    location = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{location}")
+    """Drop catalog table ``name`` if it exists and create it again, empty, with ``schema``.
+
+    The new table keeps its files at ``path``, which must not hold a table, or in a fresh folder.  Dropping such a table
+    removes it from the catalog with its rows, while its old files stay where they are.  Views and tables whose files the
+    catalog would delete are refused.
+    """
+    if path is not None and holds_table(spark, path):
+        raise ValueError(f"{path!r} already holds a table")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind.lower()} table; drop it first if its files can go")
+        spark.sql(f"DROP TABLE {name}")
+    location = path or scratch_path(spark, "table")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{location}'")
     return spark.table(name)
+
+
+def described_table(spark: SparkSession, name: str) -> DataFrame:
+    """The columns of catalog table ``name`` and the rows that it holds: ``pos, column_name, data_type, n_rows``."""
+    table = spark.table(name)
+    columns = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+                        for i, f in enumerate(table.schema, 1)])
+    return table.agg(F.count("*").alias("n_rows")).select(F.inline(columns), "n_rows")

@@ -20,11 +20,15 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name, line_no, value`` where lines end at LF, CR or CR LF.
 
+    Files in folders below ``path`` are read, too; there has to be at least one.
     A byte-order mark that opens a file is dropped.  ``file_name`` is the plain
     path: Spark gives it as a URI, whose escapes sort differently.
     """
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"no files in {path!r}")
     plain = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return number_lines(raw_lines(spark.read.text(path))).withColumn("file_name", plain)
+    return number_lines(raw_lines(text)).withColumn("file_name", plain)
 
 
 def raw_lines(text: DataFrame) -> DataFrame:

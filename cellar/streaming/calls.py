@@ -17,7 +17,7 @@ from cellar.functions.times import DEFAULT_ZONE
 from cellar.functions.wire import bundle_from_hex, with_call_hex
 from cellar.operators.bundles import usable_calls
 from cellar.operators.calls import CALL_CELLS, distinct_deliveries, with_call_key
-from cellar.streaming.store import append_batch, current_cells, fold_versions, read_log, versioned
+from cellar.streaming.store import append_batch, current_cells, fold_versions, read_log, start_batches, versioned
 
 CALL_RECORD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -54,17 +54,6 @@ def call_feed(spark: SparkSession, landing: str, files_per_batch: int | None = N
     return reader.parquet(landing)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
-    """Run ``handler`` on each batch: one ``every`` so often ("1 minute"), or all that is there, then stop."""
-    return (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
-
-
 # ---------------------------------------------------------------- keyed calls
 
 def load_calls_batch(batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) -> None:
@@ -89,7 +78,7 @@ def load_calls_batch(batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) ->
 def start_load_calls(stream: DataFrame, store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
                      every: str | None = None) -> StreamingQuery:
     """Run the keyed-call upsert over everything available in ``stream``, or keep running if ``every`` is given."""
-    return _start(stream, lambda df, _batch_id: load_calls_batch(df, store, zone), checkpoint, "load_calls", every)
+    return start_batches(stream, lambda df, _batch_id: load_calls_batch(df, store, zone), checkpoint, "load_calls", every)
 
 
 def read_calls(spark: SparkSession, store: str) -> DataFrame:
@@ -154,7 +143,7 @@ def start_bundle_calls(stream: DataFrame, store: str, checkpoint: str, zone: str
     the subscriber-days it touches from the log, so a late call rewrites its
     day's bundle and a replay changes nothing.
     """
-    return _start(stream, lambda df, _batch_id: bundle_batch(df, store, zone), checkpoint, "bundle_calls", every)
+    return start_batches(stream, lambda df, _batch_id: bundle_batch(df, store, zone), checkpoint, "bundle_calls", every)
 
 
 def read_bundles(spark: SparkSession, store: str) -> DataFrame:

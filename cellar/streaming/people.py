@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.delimited import PEOPLE_CELLS, rejected_lines, with_fields
 from cellar.sources.text import number_lines
-from cellar.streaming.store import append_batch, current_cells, fold_versions, read_log, versioned
+from cellar.streaming.store import append_batch, current_cells, fold_versions, read_log, start_batches, versioned
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -56,16 +56,6 @@ def landed_stream(spark: SparkSession, landing: str, schema: T.StructType,
     return reader.parquet(landing).withColumn("landed_from", F.col("_metadata.file_path"))
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
-    return (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 # ------------------------------------------------------------- line imports
 
 def import_batch(batch: DataFrame, store: str) -> None:
@@ -89,16 +79,16 @@ def import_batch(batch: DataFrame, store: str) -> None:
         lines.unpersist()
 
 
-def start_import(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """Run the line import over everything available in ``stream``, then stop.
+def start_import(stream: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run the line import over everything available in ``stream``, or keep running if ``every`` is given.
 
     ``stream`` holds ``file_name, line_no, value`` and ``landed_from`` (see
     :func:`landed_stream`).
     """
-    return _start(stream, lambda df, _batch_id: import_batch(df, store), checkpoint, "import_lines")
+    return start_batches(stream, lambda df, _batch_id: import_batch(df, store), checkpoint, "import_lines", every)
 
 
-def start_text_import(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+def start_text_import(stream: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run the line import over raw text files landing as a stream (see ``landed_text_stream``).
 
     Lines are numbered per file inside each batch; the landed file is its own origin.
@@ -108,7 +98,7 @@ def start_text_import(stream: DataFrame, store: str, checkpoint: str) -> Streami
         lines = number_lines(batch).withColumn("landed_from", F.col("file_name"))
         import_batch(lines, store)
 
-    return _start(stream, handle, checkpoint, "import_text")
+    return start_batches(stream, handle, checkpoint, "import_text", every)
 
 
 def read_import(spark: SparkSession, store: str) -> DataFrame:
@@ -134,9 +124,9 @@ def upsert_batch(batch: DataFrame, store: str) -> None:
     append_batch(entries, f"{store}/puts")
 
 
-def start_upsert(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """Run the put folding over everything available in ``stream``, then stop."""
-    return _start(stream, lambda df, _batch_id: upsert_batch(df, store), checkpoint, "upsert_cells")
+def start_upsert(stream: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run the put folding over everything available in ``stream``, or keep running if ``every`` is given."""
+    return start_batches(stream, lambda df, _batch_id: upsert_batch(df, store), checkpoint, "upsert_cells", every)
 
 
 def read_upserted(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:

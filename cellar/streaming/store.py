@@ -18,11 +18,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cellar.functions.common import any_not_null
 from cellar.sources.tables import write_keyed_table
 
 
+def start_batches(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Run ``handler`` on each batch: one ``every`` so often ("1 minute"), or all that is there, then stop."""
+    return (
+        stream.writeStream.queryName(name)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
+
+
 def versioned(column: str, version: Column) -> Column:
     """``struct(v, x)`` for a written (non-NULL) cell, else NULL."""
     return F.when(F.col(column).isNotNull(), F.struct(version.alias("v"), F.col(column).alias("x")))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.functions.wire import VALID, parse_bundle
+from cellar.functions.wire import VALID, encode_bundle, parse_bundle, whole_calls
 from cellar.operators import bundles as ops
 from cellar.plans import bundles as jobs
 from tests.oracle import spark_rows
@@ -107,7 +107,7 @@ def test_unbundle_and_reconcile_match_python(spark, sf001):
         if status != VALID:
             continue
         bundles.append((row["rowkey"], day, Counter(calls)))
-        pnum = row["rowkey"].split("_", 1)[0]
+        pnum = row["rowkey"].rsplit("_", 1)[0]
         for pos, c in enumerate(calls, start=1):
             ms = key_ms(c[1])
             if ms is None:
@@ -155,3 +155,27 @@ def test_unbundle_reports_skipped_bundles(spark, sf001, tmp_path):
     statuses = sorted(r["status"] for r in spark.read.parquet(skipped).collect())
     want = sorted(decoded(r["dayPhone"])[0] for r in phone_rows(sf001) if r["dayPhone"] is not None)
     assert statuses == [s for s in want if s != VALID]
+
+
+def test_repair_replaces_damaged_bundles_only(spark, sf001, tmp_path):
+    target = str(tmp_path / "phone")
+    repaired = {r["rowkey"]: (bytes(r["dayPhone"]), r["n_calls"]) for r in jobs.repair_bundles(spark, sf001, target=target).collect()}
+    before = {r["rowkey"]: r for r in phone_rows(sf001)}
+    damaged = {k: r["dayPhone"] for k, r in before.items() if r["dayPhone"] is not None and decoded(r["dayPhone"])[0] != VALID}
+    assert repaired == {k: whole_calls(blob) for k, blob in damaged.items()} and any(n for _, n in repaired.values())
+    assert {r["rowkey"]: bytes(r["dayPhone"]) for r in spark.read.parquet(f"{target}-set-aside").collect()} == damaged
+    after = spark.read.parquet(target)
+    assert after.count() == len(before)
+    for row in after.toLocalIterator():
+        want = dict(before[row["rowkey"]])
+        if row["rowkey"] in damaged:
+            want["dayPhone"] = repaired[row["rowkey"]][0]
+        assert row.asDict() == want
+    assert ops.validate_bundles(after).where("status != 'valid'").isEmpty()
+
+
+def test_unbundling_keeps_a_subscriber_with_an_underscore(spark):
+    # Made-up bundle of one call.
+    blob = bytearray(encode_bundle([("177", "20250101000000", "1", "1")]))
+    phone = spark.createDataFrame([("a_b_9223370301193975807", blob)], "rowkey string, dayPhone binary")
+    assert [r["rowkey"].rsplit("_", 1)[0] for r in ops.unbundle_to_call_rows(ops.parse_bundles(phone)).collect()] == ["a_b"]

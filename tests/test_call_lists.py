@@ -1,9 +1,12 @@
 """Lists over stored and delivered calls; the rows are made up and the expected ones worked out by hand."""
 
+import datetime
+
 from cellar.functions.keys import MAX_LONG
-from cellar.operators.bundles import all_stored_calls
-from cellar.operators.calls import calls_of_type, frequent_contacts, period_statements
+from cellar.operators.bundles import all_stored_calls, parse_bundles
+from cellar.operators.calls import calls_of_type, frequent_contacts, number_spellings, overlapping_calls, period_statements
 from cellar.operators.cells import cell_history, compared_rows
+from cellar.operators.contacts import contact_sketches, contacts_in_spans
 
 PHONE = "rowkey string, dnum string, date string, length string, type string, dayPhone binary"
 
@@ -21,7 +24,8 @@ def test_call_held_as_row_and_in_bundle_counts_once(spark):
     entry = b"\x0a" + bytes([len(call)]) + call
     rows = [("1_3", "a", "d", "l", "t", None), ("1_9", None, None, None, None, entry * 2), ("1_8", "a", None, "", "t", None),
             ("1_7", None, None, None, None, b"\xff")]
-    got = {tuple(r) for r in all_stored_calls(spark.createDataFrame(rows, PHONE)).collect()}
+    phone = spark.createDataFrame(rows, PHONE)
+    got = {tuple(r) for r in all_stored_calls(phone, parse_bundles(phone)).collect()}
     assert got == {("1", "a", "d", "l", "t", 1, 2, 2), ("1", "a", None, "", "t", 1, 0, 1)}
 
 
@@ -47,3 +51,56 @@ def test_cell_versions_and_comparison(spark):
     other = spark.createDataFrame([("n", None), ("x", "1")], "rowkey string, name string")
     assert sorted((r.rowkey, r.status) for r in compared_rows(base, other, ["name"], "left", "right").collect()) == [
         ("k", "left"), ("n", "same"), ("x", "right")]
+
+
+def test_overlaps_count_time_in_common(spark):
+    calls = [(1, "a", "20250101000000", "10"), (1, "a", "20250101000000", "10"), (2, "a", "20250101000010", "5"), (3, "a", "20250101000009", "2"),
+             (4, "a", "20250101000009", "0"), (5, "b", "20250101000000", "99"), (6, "a", "20250101000000", "10"), (7, "a", "20250101000000", "1x"),
+             (8, "", "20250101000000", "10"), (9, "a", "20250230000000", "10"), (10, "a", "20250101000001", "1234567890"), (11, None, None, None)]
+    frame = spark.createDataFrame(calls, "seq long, pnum string, date string, length string")
+    assert {r.seq: r.n_overlaps for r in overlapping_calls(frame).collect()} == {1: 2, 2: 1, 3: 3, 6: 2}
+    # With one call every second and minutes as unit, each call overlaps those up to a minute away.
+    steady = spark.range(300).selectExpr("id AS seq", "'a' AS pnum", "date_format(timestamp_seconds(1e9 + id), 'yyyyMMddHHmmss') AS date", "'1' AS length")
+    got = {r.seq: r.n_overlaps for r in overlapping_calls(steady, unit=60).collect()}
+    assert got == {i: min(i, 59) + min(299 - i, 59) for i in range(300)}
+
+
+def test_spellings_of_one_number(spark):
+    numbers = ["18612", "+8618612", "008618612", "186612", "1861", "18613", "+86", "0086", "1", "+86+8618612", "１8612", "", None]
+    feed = [(i, n) for i, n in enumerate(numbers)] + [(0, "18612"), (99, "18612")]
+    got = {tuple(r) for r in number_spellings(spark.createDataFrame(feed, "seq long, pnum string")).collect()}
+    count = {n: 2 if n == "18612" else 1 for n in numbers if n}
+
+    def core(n):
+        return next((n[len(p):] for p in ("+86", "0086") if n.startswith(p)), n)
+
+    def kind(a, b):
+        a, b = sorted((core(a), core(b)), key=len)
+        return "prefix" if a == b else "digit" if a in {b[:i] + b[i + 1:] for i in range(len(b))} else None
+
+    assert got == {(a, b, kind(a, b), count[a], count[b]) for a in count for b in count if a < b and kind(a, b)}
+
+
+def test_contacts_in_any_span_of_days(spark, tmp_path):
+    feed = [(f"{p}", f"{d % 7}-{d * k % 50}", f"2025{1 + d // 28:02}{1 + d % 28:02}120000") for p in "ab" for d in range(300) for k in range(6) if d < 290 or p == "a"]
+    first, second = feed[:900], feed[800:] + [(None, "x", feed[0][2]), ("a", None, feed[0][2]), ("a", "", feed[0][2]), ("a", "far", "99991231000000")]
+    store = str(tmp_path / "contacts")
+    for part in (first, second):
+        contact_sketches(spark.createDataFrame(part, "pnum string, dnum string, date string")).write.mode("append").parquet(store)
+    day = [f"2025{m:02}{d:02}" for m in range(1, 12) for d in range(1, 29)]
+    spans = [(day[i], day[j]) for i in (0, 1, 6, 100, 255) for j in (0, 2, 7, 101, 250, 299)] + [("19700102", "99991231"), ("20250230", "20250301")]
+    asked = [(i, "abc"[i % 3], a + "235959", b + "000000") for i, (a, b) in enumerate(spans)]
+    got = {r.request_id: r for r in contacts_in_spans(spark.createDataFrame(asked, "request_id long, pnum string, from_date string, to_date string"),
+                                                      spark.read.parquet(store)).collect()}
+    assert set(got) == {i for i, _, a, b in asked if a[:8] < b[:8] and a[:8] != "20250230"}
+    for i, pnum, a, b in asked:
+        if i in got:
+            true = len({d for p, d, t in feed if p == pnum and a[:8] <= t[:8] < b[:8]})
+            assert abs(got[i].n_contacts - true) <= 0.05 * true
+            assert got[i].n_days == (datetime.date.fromisoformat(b[:8]) - datetime.date.fromisoformat(a[:8])).days
+
+
+def test_contacts_without_calls(spark):
+    none = contact_sketches(spark.createDataFrame([], "pnum string, dnum string, date string"))
+    asked = spark.createDataFrame([(1, "a", "20250101000000", "20250103000000")], "request_id long, pnum string, from_date string, to_date string")
+    assert [tuple(r) for r in contacts_in_spans(asked, none).collect()] == [(1, 2, 0.0)]

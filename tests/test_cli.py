@@ -40,3 +40,18 @@ def test_text_files_are_imported(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [
         ("k1", "new", "1", "2"), ("k2", "bob", " 5", "6"), ("k4", "é", "9", "8"), ("k5", "last", "1", "2")]
+
+
+def test_text_files_in_folders_are_imported(spark, tmp_path):
+    (tmp_path / "landed" / "2025-01-02" / "late").mkdir(parents=True)
+    (tmp_path / "landed" / "2025-01-01").mkdir()
+    (tmp_path / "landed" / "2025-01-02" / "late" / "people-1.csv").write_bytes(b"k1,new,1,2\n")
+    (tmp_path / "landed" / "2025-01-01" / "people-9.csv").write_bytes(b"k1,old,1,2\nk2,only,1,2\n")
+    target = str(tmp_path / "people")
+    assert cli.main(["import-text-files", "--files", str(tmp_path / "landed"), "--target", target]) == 0
+    assert sorted(r["name"] for r in spark.read.parquet(target).collect()) == ["new", "only"]
+
+
+def test_a_folder_without_files_fails(spark, tmp_path):
+    (tmp_path / "landed" / "empty").mkdir(parents=True)
+    assert cli.main(["import-text-files", "--files", str(tmp_path / "landed"), "--target", str(tmp_path / "people")]) == 1

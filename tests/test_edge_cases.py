@@ -141,7 +141,7 @@ def test_keyed_table_files_are_sorted_key_runs(spark, tmp_path):
 
 def test_reconcile_keeps_a_bundle_whose_key_has_no_day(spark):
     from cellar.functions.wire import encode_bundle
-    from cellar.operators.bundles import reconcile_bundles_with_calls
+    from cellar.operators.bundles import parse_bundles, reconcile_bundles_with_calls
 
     # Made-up rows: a bundle under a key without the time suffix, and a call row it cannot be matched to.
     blob = encode_bundle([("177", "20250101000000", "1", "1")])
@@ -149,4 +149,4 @@ def test_reconcile_keeps_a_bundle_whose_key_has_no_day(spark):
         [("oddkey", None, None, None, None, None, None, bytearray(blob)),
          ("186_9223370301193975807", None, None, "177", "20250101000000", "1", "1", None)], PHONE
     )
-    assert [tuple(r) for r in reconcile_bundles_with_calls(phone).collect()] == [("oddkey", 1, 0, 1, 0)]
+    assert [tuple(r) for r in reconcile_bundles_with_calls(phone, parse_bundles(phone)).collect()] == [("oddkey", 1, 0, 1, 0)]

@@ -87,7 +87,6 @@ def test_key_parts_round_trip(spark):
     assert one(spark, keys.key_subscriber("s"), k) == "18655501234"
     assert one(spark, keys.key_millis("s"), k) == 1735660800000
     assert one(spark, keys.key_millis("s"), "1000000000") is None
-    assert one(spark, keys.first_part("s"), "a_b_9223370301193975807") == "a"
 
 
 def test_local_day_and_render(spark):

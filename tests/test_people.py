@@ -3,8 +3,10 @@
 import pytest
 
 from cellar.plans import people as jobs
+from cellar.operators.cells import cells_as_of
 from cellar.plans import reference_sql
-from tests.oracle import assert_same_rows, duckdb_over
+from cellar.sources.tables import read_table
+from tests.oracle import assert_same_rows, duckdb_over, spark_rows
 
 JOBS = {
     "text_scan": jobs.text_scan,
@@ -26,6 +28,7 @@ JOBS = {
     "group_by_key": jobs.group_by_key,
     "people_cell_history": jobs.people_cell_history,
     "compact_stream_store": jobs.compact_stream_store,
+    "cells_as_of": jobs.cells_as_of,
 }
 
 
@@ -33,3 +36,34 @@ JOBS = {
 def test_job_matches_sql(spark, sf001, name):
     n = assert_same_rows(JOBS[name](spark, sf001), duckdb_over(sf001), reference_sql(name))
     assert n > 0
+
+
+def test_a_filled_target_holds_the_merged_table(spark, sf001, tmp_path):
+    target = str(tmp_path / "people")
+    people = read_table(spark, sf001, "people")
+    people.write.parquet(target)
+    want = spark_rows(jobs.upsert_cells(spark, sf001))
+    assert spark_rows(jobs.write_table(spark, sf001, target=target)) == want
+    assert spark_rows(spark.read.parquet(target)) == want
+    # The table that was there is kept beside it; a second run changes nothing.
+    before = [p for p in tmp_path.iterdir() if p.name.startswith("people-before-")]
+    assert len(before) == 1 and spark_rows(spark.read.parquet(str(before[0]))) == spark_rows(people)
+    assert spark_rows(jobs.write_table(spark, sf001, target=target)) == want
+
+
+def test_write_refuses_to_replace_its_source(spark, tmp_path):
+    puts = spark.createDataFrame([("1", 1, "a", None, None)], "rowkey string, seq long, name string, age string, height string")
+    puts.write.parquet(str(tmp_path / "people_updates.parquet"))
+    with pytest.raises(ValueError):
+        jobs.write_table(spark, str(tmp_path), target=str(tmp_path / "people_updates.parquet"))
+
+
+def test_cells_as_of_a_version(spark):
+    puts = spark.createDataFrame([("k", 5, "a", None), ("k", 5, "b", None), ("k", 7, None, "x"), ("k", 9, "", None), ("j", 1, "z", None)],
+                                 "rowkey string, seq long, name string, age string")
+    log = spark.createDataFrame([("k", "name", 4, "a"), ("k", "name", 5, "a"), ("k", "name", 8, "b"), ("k", "name", 8, "b"), ("k", "name", 9, ""),
+                                 ("k", "age", 6, None), ("k", "age", 7, "x"), ("i", "name", 7, "y"), (None, "name", 7, "y")],
+                                "rowkey string, column_name string, seq long, value string")
+    got = {tuple(r) for r in cells_as_of(log, puts, ["name", "age"]).collect()}
+    assert got == {("k", "name", 4, "a", None, None), ("k", "name", 5, "a", "b", 5), ("k", "name", 8, "b", "b", 5), ("k", "name", 9, "", "", 9),
+                   ("k", "age", 6, None, None, None), ("k", "age", 7, "x", "x", 7), ("i", "name", 7, "y", None, None)}

@@ -57,7 +57,7 @@ PYTHON_NODES = ("PythonMapInArrow", "MapInArrow", "ArrowEvalPython", "BatchEvalP
 
 @pytest.mark.parametrize(
     "job",
-    [call_jobs.period_statements, call_jobs.dedupe_call_deliveries, call_jobs.lost_call_collisions,
+    [call_jobs.overlapping_calls, call_jobs.number_spellings, people.cells_as_of, call_jobs.period_statements, call_jobs.dedupe_call_deliveries, call_jobs.lost_call_collisions,
      bundles.bundle_calls_by_day, bundles.encode_bundles, people.latest_cells, people.sort_lines,
      phone_jobs.get_rows],
 )
@@ -68,3 +68,12 @@ def test_no_python_outside_bundle_decoding(spark, sf001, job):
 
 def test_bundle_decoding_is_the_python_step(spark, sf001):
     assert any(node in plan_of(bundles.decode_bundles(spark, sf001)) for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [bundles.unbundle_to_call_rows, bundles.all_stored_calls, bundles.reconcile_bundles_with_calls])
+def test_bundles_are_parsed_once(spark, sf0001, job, monkeypatch):
+    parsed = []
+    parse = bundles.ops.parse_bundles
+    monkeypatch.setattr(bundles.ops, "parse_bundles", lambda phone: parsed.append(1) or parse(phone))
+    plan = plan_of(job(spark, sf0001))
+    assert len(parsed) == 1 and not any(node in plan for node in PYTHON_NODES)

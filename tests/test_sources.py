@@ -1,6 +1,8 @@
 """Sources: landed text numbered line by line across file splits, and table re-creation."""
 
-from cellar.sources.tables import recreate_table
+import pytest
+
+from cellar.sources.tables import described_table, recreate_table
 from cellar.sources.text import read_landed_text, read_lines, write_lines
 
 
@@ -40,3 +42,25 @@ def test_recreate_table_starts_empty(spark, tmp_path):
     assert spark.table("people_recreated").count() == 1
     again = recreate_table(spark, "people_recreated", "rowkey string, name string", str(tmp_path / "people_table2"))
     assert again.count() == 0 and first.columns == again.columns == ["rowkey", "name"]
+
+
+def test_recreated_table_forgets_rows_and_columns(spark, tmp_path):
+    for location in (None, str(tmp_path / "again"), None):
+        recreate_table(spark, "recreated", "rowkey string, dayPhone binary", location)
+        got = [tuple(r) for r in described_table(spark, "recreated").orderBy("pos").collect()]
+        assert got == [(1, "rowkey", "string", 0), (2, "dayPhone", "binary", 0)]
+        recreate_table(spark, "recreated", "rowkey string, height string")
+        spark.createDataFrame([("1", "a")], "rowkey string, height string").write.insertInto("recreated")
+        assert described_table(spark, "recreated").first()["n_rows"] == 1
+
+
+def test_recreate_refuses_what_it_would_delete_or_fill(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView("a_view")
+    with pytest.raises(ValueError):
+        recreate_table(spark, "a_view", "rowkey string")
+    full = str(tmp_path / "full")
+    spark.range(3).write.parquet(full)
+    recreate_table(spark, "kept", "id long")
+    with pytest.raises(ValueError):
+        recreate_table(spark, "kept", "id long", full)
+    assert spark.catalog.tableExists("kept") and spark.read.parquet(full).count() == 3

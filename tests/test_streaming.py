@@ -1,10 +1,13 @@
 """Streaming jobs over small feeds built here and landed as files in two sittings."""
 
+import datetime
+
 import pyspark.sql.functions as F
 
 from cellar.operators import bundles as bundle_ops
 from cellar.operators import calls as call_ops
 from cellar.streaming import calls as stream_calls
+from cellar.streaming import silence
 from tests.oracle import spark_rows
 
 FEED = "seq bigint, pnum string, dnum string, date string, length string, type string, arrived_at string"
@@ -95,3 +98,49 @@ def test_compacted_stream_store_equals_batch(spark, tmp_path):
     compact(stream_calls.read_calls(spark, store), target)
     batch = call_ops.load_calls(feed(spark, FIRST + SECOND))
     assert spark_rows(spark.read.parquet(target)) == spark_rows(batch)
+
+
+def brute_force_silences(rows, days):
+    span = datetime.timedelta(days=days)
+    zone = datetime.timezone(datetime.timedelta(hours=8))
+    now = max(datetime.datetime.fromisoformat(r[-1] + "+00:00") for r in rows)
+    out = set()
+    for pnum in {r[1] for r in rows}:
+        times = sorted({datetime.datetime.strptime(r[3], "%Y%m%d%H%M%S").replace(tzinfo=zone) for r in rows if r[1] == pnum})
+        for a, b in zip(times, [*times[1:], None]):
+            if (b or now) - a > span:
+                out.add((pnum, a.strftime("%Y%m%d%H%M%S"), b and b.strftime("%Y%m%d%H%M%S")))
+    return out
+
+
+def test_silences_are_reported_in_time_and_corrected(spark, tmp_path):
+    store, landing, checkpoint = (str(tmp_path / name) for name in ("store", "landing", "checkpoint"))
+
+    # Made-up deliveries: a subscriber falls silent while another calls on, calls again, and a late call splits the silence.
+    def delivery(seq, pnum, date, arrived):
+        return (seq, pnum, "177", date, "1", "1", arrived)
+
+    batches = [
+        [delivery(1, "a", "20250101080000", "2025-01-01 00:00:00"), delivery(2, "b", "20250120080000", "2025-01-20 00:00:00")],
+        [delivery(3, "b", "20250131080000", "2025-01-31 00:00:00")],  # exactly 30 days after a's call
+        [delivery(4, "b", "20250131080001", "2025-01-31 00:00:01")],
+        [delivery(5, "a", "20250401080000", "2025-04-01 00:00:00"), delivery(1, "a", "20250101080000", "2025-04-01 00:00:00")],
+        [delivery(6, "a", "20250210080000", "2025-04-02 00:00:00")],
+        [delivery(7, "a", "20250125080000", "2025-04-02 00:00:00"), delivery(8, "a", "20250305080000", "2025-04-02 00:00:00")],
+        [delivery(9, "b", "20250228080000", "2024-01-01 00:00:00")],
+    ]
+    counts = []
+    for i, rows in enumerate(batches):
+        feed(spark, rows).coalesce(1).write.parquet(f"{landing}/part-{i}")
+        silence.start_watch(stream_calls.call_feed(spark, f"{landing}/*/*.parquet"), store, checkpoint).awaitTermination()
+        got = [tuple(r) for r in silence.read_silences(spark, store).collect()]
+        assert len(got) == len(set(got)) and set(got) == brute_force_silences(sum(batches[:i + 1], []), 30)
+        counts.append(len(got))
+    assert counts[:3] == [0, 0, 1]
+
+
+def test_a_repeated_batch_changes_no_silence(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for rows in (FIRST[:2], FIRST[:2], SECOND[1:2]):
+        silence.watch_batch(feed(spark, rows), store, days=1)
+    assert [tuple(r) for r in silence.read_silences(spark, store).collect()] == [("18600000001", "20250101090000", None)]

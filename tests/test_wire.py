@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellar.functions.wire import CORRUPT, INVALID, VALID, encode_bundle, parse_bundle
+from cellar.functions.wire import CORRUPT, INVALID, VALID, encode_bundle, parse_bundle, whole_calls
 
 G = bytes.fromhex("0a240a0b3137373030303030303031120e32303137313231343038333030301a023432220131")
 CALL = (b"17700000001", b"20171214083000", b"42", b"1")
@@ -70,3 +70,36 @@ def test_parser_cuts_batches_into_slices():
     assert table["status"] == ["valid", "invalid", "valid", "valid", "corrupt"]
     assert table["n_calls"] == [1, None, 2, 0, None]
     assert [len(c) if c is not None else None for c in table["calls"]] == [1, None, 2, 0, None]
+
+
+def test_repair_keeps_whole_calls_before_a_fault():
+    assert whole_calls(G + G) == (G + G, 2)
+    assert whole_calls(G + G[:-3]) == (G, 1)  # cut off
+    assert whole_calls(G + b"\x0b" + G) == (G, 1)  # nothing after a fault can be told apart
+    assert whole_calls(b"") == whole_calls(b"\xff") == whole_calls(G[:1]) == (b"", 0)
+
+
+def test_repair_drops_calls_that_are_not_whole():
+    without_type = bytes([0x0A, len(G) - 5]) + G[2:-3]
+    number_as_varint = bytes([0x0A, len(G)]) + G[2:] + bytes.fromhex("0801")
+    broken_body = bytes([0x0A, len(G) - 1]) + G[2:] + b"\xff"
+    unknown = bytes.fromhex("1001") + bytes.fromhex("1a0178") + bytes.fromhex("0801")
+    assert whole_calls(without_type + G + number_as_varint + broken_body + unknown + G) == (G + G, 2)
+
+
+def test_repair_keeps_bodies_and_shortens_lengths():
+    body = G[2:] + bytes.fromhex("2a0178") + bytes.fromhex("0a0139")  # an unknown field and a repeated one
+    stretched = bytes([0x0A, 0x80 | len(body), 0x80, 0x00]) + body
+    assert whole_calls(stretched) == (bytes([0x0A, len(body)]) + body, 1)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(*[st.text(max_size=70)] * 4), max_size=4), st.integers(0, 400), st.binary(max_size=6))
+def test_repaired_bundles_are_valid(calls, cut, noise):
+    blob = encode_bundle(calls)
+    assert whole_calls(blob) == (blob, len(calls))
+    repaired, n = whole_calls(blob[:cut] + noise)
+    status, kept = parse_bundle(repaired)
+    assert status == VALID and len(kept) == n
+    whole = [c for i, c in enumerate(parse_bundle(blob)[1]) if len(encode_bundle(calls[:i + 1])) <= cut]
+    assert kept[:len(whole)] == whole
