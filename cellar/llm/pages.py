@@ -199,11 +199,11 @@ def page_templates(pages: DataFrame) -> DataFrame:
     once = _tokens(pages).groupBy("host", "path", "text", "page").agg(F.max("times").alias("times"), F.sum("chars").alias("chars"))
     # Tokens that occur equally often on every page have the same ``vector``.
     tokens = stored(once.groupBy("host", "path", "text").agg(
-        F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars")),
-        "page-tokens")
+        F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        .where(F.col("text").isNull() | (F.col("pages") >= TEXT_PAGES)), "page-tokens")
     totals = tokens.where(F.size("path") == 0).select("host", F.col("pages").alias("total"))
     enough = F.when(F.col("text").isNull(), F.col("pages") >= SUPPORT * F.col("total")).otherwise(
-        (F.col("pages") >= TEXT_SUPPORT * F.col("total")) & (F.col("pages") >= TEXT_PAGES))
+        F.col("pages") >= TEXT_SUPPORT * F.col("total"))
     common = tokens.join(totals, "host").where(enough)
     hosts = common.groupBy("host").agg(F.collect_list(F.struct("path", "text", "vector", "chars")).alias("tokens"))
 
