@@ -96,6 +96,13 @@ def word_hashes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.nda
     return mix((sums[stop] - sums[first]) * _powers_of(_BASE_INVERSE, len(data) + 1)[first])
 
 
+def span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the ``values`` (64-bit) between each ``first`` and ``end``; equal spans have equal hashes, wherever they lie."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(mix(values + np.uint64(1)) * _powers_of(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[first]) * _powers_of(_BASE_INVERSE, len(values) + 1)[first])
+
+
 def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` consecutive words that begin at each word (fewer entries than words)."""
     n = len(hashes) - length + 1
