@@ -172,15 +172,14 @@ def period_statements(requests: DataFrame, phone: DataFrame, zone: str = DEFAULT
     request with every call row of its subscriber; instead both sides are cut
     into fixed time buckets and joined on ``(pnum, bucket)``, and the exact key
     range is applied to the matched pairs.  A request's buckets are clamped to those
-    that hold calls, so a period of many years costs no more rows than there are
-    days of calls.  Requests with an invalid bound or an empty period give nothing.
+    between its subscriber's first and last call, so a period of many years costs no
+    more rows than that.  Requests with an invalid bound or an empty period give nothing.
     """
     bucket = F.floor(key_millis("rowkey") / bucket_ms)
-    oldest, newest = call_rows(phone).agg(F.min(bucket), F.max(bucket)).first()
-    if oldest is None:
-        oldest, newest = 0, -1
-    first = F.greatest(F.floor(F.col("from_ms") / bucket_ms), F.lit(oldest))
-    last = F.least(F.floor(F.col("to_ms") / bucket_ms), F.lit(newest))
+    spans = (call_rows(phone).select(key_subscriber("rowkey").alias("r_pnum"), bucket.alias("bucket")).where("r_pnum IS NOT NULL")
+             .groupBy("r_pnum").agg(F.min("bucket").alias("oldest"), F.max("bucket").alias("newest")))
+    first = F.greatest(F.floor(F.col("from_ms") / bucket_ms), F.col("oldest"))
+    last = F.least(F.floor(F.col("to_ms") / bucket_ms), F.col("newest"))
     req = (
         requests.select(
             "request_id",
@@ -192,6 +191,7 @@ def period_statements(requests: DataFrame, phone: DataFrame, zone: str = DEFAULT
         .where(F.col("from_ms").isNotNull() & F.col("to_ms").isNotNull() & (F.col("from_ms") < F.col("to_ms")))
         .withColumn("low", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("to_ms")).cast("string")))
         .withColumn("high", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("from_ms")).cast("string")))
+        .join(spans, "r_pnum")
         .withColumn("bucket", F.explode(F.when(first <= last, F.sequence(first, last))))
     )
     rows = (
