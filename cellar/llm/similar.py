@@ -6,8 +6,8 @@ The join is exact and never compares all members of a group:
 2. A set with too many shingles of its own can't reach the threshold.  That is counted over a fixed part of the hash
    range, which most sets don't pass; only the rest go on with all their shingles.
 3. Shingles are ordered by rarity.  Two similar sets share one of their first few shingles.
-4. The order of hashes is cut into fragments.  The sum of the smaller shingle counts per fragment bounds the overlap
-   of a pair; the overlaps themselves are counted per fragment, too, and added up.
+4. That order is cut into fragments.  The sum of the smaller shingle counts per fragment bounds the overlap of a pair.
+   The overlaps themselves are counted in groups of their own for each part of the order, and then added up per pair.
 5. First each set is compared only with one other: of the sets with the fewest shingles of their own, as a text has
    that the others were copied from, the one it shares most of its first shingles with.  What is then connected needs
    no more comparisons; all other pairs that the bounds allow are counted.
@@ -27,7 +27,8 @@ from cellar.llm.words import mix, shingle_sets
 
 WORDS = 5
 PERCENT = 80
-FRAGMENTS = 64
+#: Fragments of the order of shingles that bound an overlap, and parts in which it is counted.
+FRAGMENTS, PARTS = 64, 8
 #: Part of the hash range over which shingles that only one set has are counted first.
 FIRST_PART = 0.4
 
@@ -106,22 +107,24 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     ``first`` holds (shingle, place); places count the set's own shingles, which are the rarest.
     """
     each = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    rows = (each.join(shared, "shingle").groupBy("set_id", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).getField("shingle").alias("shared"))
+    # The number of sets that hold a shingle, then the first half of its hash, as one number.
+    place = F.shiftleft(F.least("sets", F.lit((1 << 31) - 1)), 32) + F.shiftright("shingle", 32) + F.lit(1 << 31)
+    shared = stored(each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle", place.alias("rarity")), "shared-shingles")
+    found = shared.agg(F.percentile_approx("rarity", [k / FRAGMENTS for k in range(1, FRAGMENTS)], 1_000)).first()[0]
+    cuts = np.array(found or [0] * (FRAGMENTS - 1))
+    rows = (each.join(shared, "shingle").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("rarity", "shingle"))).alias("shared"))
             .where(F.col("n") - F.size("shared") <= _may_differ(F.col("n"), percent))
-            .select("set_id", "n", "shared", (_may_differ(F.col("n"), percent) + 1).cast("long").alias("end")))
+            .select("set_id", "n", "shared.shingle", (_may_differ(F.col("n"), percent) + 1).cast("long").alias("end"), "shared.rarity"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length()))
         for batch in batches:
             fragments, counts, alone, first = [], [], [], []
-            for n, shared, end in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+            for n, shared, end, rarity in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 4))):
                 shared = np.array(shared, np.int64)
                 own = n - len(shared)
                 alone.append(own)
-                parts = np.split(np.sort(shared.view(np.uint64)), np.searchsorted(np.sort(shared.view(np.uint64)), cuts))
-                fragments.append([x.view(np.int64) for x in parts])
+                parts = np.split(shared, np.searchsorted(np.array(rarity, np.int64), cuts))
+                fragments.append(parts)
                 counts.append([len(x) for x in parts])
                 first.append([{"shingle": s, "place": own + i} for i, s in enumerate(shared[:end - own].tolist())])
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(fragments, pa.list_(pa.list_(pa.int64()))),
@@ -139,12 +142,15 @@ def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlaps, counted per fragment and added up, reach the threshold."""
-    left = ranked.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("fragments").alias("fa"))
-    right = ranked.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("fragments").alias("fb"))
-    overlaps = F.zip_with("fa", "fb", lambda x, y: F.size(F.array_intersect(x, y)))
-    total = F.aggregate(overlaps, F.lit(0), lambda x, y: x + y)
-    return pairs.join(left, "a").join(right, "b").where(_similar(total, F.col("na"), F.col("nb"), percent)).select("a", "b")
+    """The pairs (a, b) whose overlaps, counted part by part and added up, reach the threshold."""
+    size = FRAGMENTS // PARTS
+    parts = F.array(*[F.struct(F.lit(k).alias("part"), F.flatten(F.slice("fragments", k * size + 1, size)).alias("shingles")) for k in range(PARTS)])
+    pieces = ranked.select("set_id", "n", F.inline(parts)).where(F.size("shingles") > 0)
+    counted = (pairs.withColumn("part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+               .join(pieces.toDF("a", "na", "part", "xs"), ["a", "part"]).join(pieces.toDF("b", "nb", "part", "ys"), ["b", "part"])
+               .select("a", "b", "na", "nb", F.size(F.array_intersect("xs", "ys")).alias("overlap")))
+    total = counted.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
+    return total.where(_similar(F.col("overlap"), F.col("na"), F.col("nb"), percent)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

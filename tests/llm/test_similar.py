@@ -41,7 +41,8 @@ def made_up_documents():
         chain[rng.randrange(len(chain))] = word()
     passage = " ".join(word() for _ in range(60))
     docs += [passage + " " + " ".join(word() for _ in range(rng.randrange(5, 90))) for _ in range(25)]
-    docs += ["a b c", "A  b\tC", "a b", "", None, " \n", "one two three four five", "É b c", "é b c"]
+    docs += ["a b c", "A  b\tC", "a b", "", None, " \n", "one two three four five", " ".join(map(str, range(60_000))),
+             " ".join(map(str, range(50_000))), "É b c", "é b c"]
     return list(enumerate(docs))
 
 
