@@ -35,6 +35,7 @@ WRITE_JOBS = {
     "migrate-bundles": bundles.migrate_calls_to_bundles,
     "split-shapes": bundles.split_phone_by_shape,
     "repair-bundles": bundles.repair_bundles,
+    "expire-calls": bundles.expire_old_calls,
     "store-contacts": calls.store_contacts,
 }
 

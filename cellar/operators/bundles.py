@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from cellar.functions.common import all_not_null, all_of, any_not_null
 from cellar.functions.keys import call_key, day_key, holder, key_millis, key_subscriber
-from cellar.functions.times import DEFAULT_ZONE, local_day
-from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, parse_bundle, whole_calls, with_call_hex
+from cellar.functions.times import DEFAULT_ZONE, day_start_millis, local_day
+from cellar.functions.wire import CALL_FIELDS, VALID, bundle_from_hex, encode_calls, parse_bundle, whole_calls, with_call_hex
 from cellar.operators.calls import CALL_CELLS, distinct_deliveries, with_call_key
 
 CALL_STRUCT = "struct<dnum:string,date:string,length:string,type:string>"
@@ -346,6 +346,44 @@ def reconcile_bundles_with_calls(phone: DataFrame, parsed: DataFrame, zone: str
     return sums.select("rowkey", *[F.col(c).cast("int").alias(c) for c in ("n_bundle", "n_rows", "n_only_bundle", "n_only_rows")])
 
 
+def expired_rows(phone: DataFrame, first_day: str, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
+    """``phone`` without the calls and bundles keyed before 00:00 of ``first_day`` (``yyyyMMdd``), and what it loses by that.
+
+    Only keys ``pnum_<19 digits>`` name a time.  A row that also holds a person keeps those cells; a row with nothing left goes.
+    """
+    start = day_start_millis(F.lit(first_day), zone)
+    expired = F.coalesce(key_millis("rowkey").between(0, start - 1), F.lit(False))
+    dropped = (*CALL_CELLS, "dayPhone")
+    marked = phone.select(*PHONE_COLUMNS, expired.alias("expired"))
+    kept = marked.where(~F.col("expired") | any_not_null("name", "age")).select(
+        *[F.when(~F.col("expired"), F.col(c)).alias(c) if c in dropped else F.col(c) for c in PHONE_COLUMNS])
+    return kept, marked.where(F.col("expired") & any_not_null(*dropped)).select("rowkey", *dropped)
+
+
+def number_token(number: F.Column, secret: str) -> F.Column:
+    """What stands for a phone number: equal for equal numbers, and no number can be told from it without ``secret``."""
+    return F.when(number != "", F.sha2(F.concat(F.lit(secret), number).cast("binary"), 256)).otherwise(number)
+
+
+def hidden_key(secret: str) -> F.Column:
+    """The row key with a token for the number before its last ``'_'``."""
+    whose = holder("rowkey")
+    return F.concat(number_token(whose, secret), F.substring(F.col("rowkey"), F.length(whose) + 1, F.length("rowkey")))
+
+
+def pseudonymized_calls(phone: DataFrame, parsed: DataFrame, secret: str) -> DataFrame:
+    """Rows of ``phone`` that hold a call or a valid bundle, with tokens for the numbers in keys, cells and bundles.
+
+    ``parsed`` are the table's parsed bundles with their rows' call cells.  Returns ``rowkey``, the four call cells and
+    ``dayPhone``, which is NULL for bundles that aren't valid.
+    """
+    hidden = F.transform("calls", lambda c: F.struct(number_token(c["dnum"], secret).alias("dnum"), *[c[f].alias(f) for f in CALL_FIELDS[1:]]))
+    bundled = parsed.withColumn("calls", hidden).select("rowkey", *CALL_CELLS, encode_calls("calls").alias("dayPhone"))
+    plain = phone.where(F.col("dayPhone").isNull()).select("rowkey", *CALL_CELLS, "dayPhone")
+    rows = bundled.unionByName(plain).where(any_not_null(*CALL_CELLS, "dayPhone"))
+    return rows.select(hidden_key(secret).alias("rowkey"), number_token(F.col("dnum"), secret).alias("dnum"), *CALL_CELLS[1:], "dayPhone")
+
+
 SHAPE_COLUMNS = {
     "bundle_call": ("rowkey", *CALL_CELLS, "dayPhone"),
     "bundle": ("rowkey", "dayPhone"),

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.times import DEFAULT_ZONE
 from cellar.operators import bundles as ops
-from cellar.sources.storage import checkpoint_dir, scratch_path
+from cellar.sources.storage import checkpoint_dir, refuse_overwrite_of_source, scratch_path
 from cellar.sources.tables import read_table, table_path, write_keyed_table
 
 # Subscriber and day the single-bundle example reads.
 EXAMPLE_PNUM = "18655501234"
 EXAMPLE_DAY = "20250101"
+# Retention and secret of the examples.
+EXAMPLE_FIRST_DAY = "20250701"
+EXAMPLE_SECRET = "pepper"
 
 
 def _phone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,9 +105,9 @@ def migrate_calls_to_bundles(spark: SparkSession, tables_dir: str, target: str |
     return new
 
 
-def _parsed(spark: SparkSession, phone: DataFrame) -> DataFrame:
+def _parsed(spark: SparkSession, phone: DataFrame, keep: Sequence[str] = ("rowkey",)) -> DataFrame:
     """The parsed bundles of ``phone``, stored, so that jobs which need them more than once parse each bundle once."""
-    parsed = ops.parse_bundles(phone)
+    parsed = ops.parse_bundles(phone, keep=keep)
     path = scratch_path(spark, "parsed-bundles")
     parsed.write.parquet(path)
     return spark.read.schema(parsed.schema).parquet(path)
@@ -154,6 +159,35 @@ def repair_bundles(spark: SparkSession, tables_dir: str, target: str | None = No
     return repaired.select("rowkey", "dayPhone", "n_calls")
 
 
+def expire_old_calls(spark: SparkSession, tables_dir: str, first_day: str = EXAMPLE_FIRST_DAY, target: str | None = None,
+                     zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Archive and drop all calls before ``first_day``, held as rows or in bundles.
+
+    The dropped cells go to ``<target>-archive`` first; then the phone table without them is written to ``target``.
+    """
+    target = (target or scratch_path(spark, "phone-retained")).rstrip("/")
+    refuse_overwrite_of_source(target, [table_path(tables_dir, "phone")])
+    kept, dropped = ops.expired_rows(_phone(spark, tables_dir), first_day, zone)
+    write_keyed_table(dropped, f"{target}-archive")
+    write_keyed_table(kept, target)
+    return spark.read.parquet(target)
+
+
+def pseudonymize_phone(spark: SparkSession, tables_dir: str, secret: str = EXAMPLE_SECRET, target: str | None = None) -> DataFrame:
+    """Copy the stored calls to ``target`` with tokens in place of all phone numbers.
+
+    Give a ``secret`` of your own: whoever knows it can find the number of a token by trying all numbers.  The bundles left
+    out as corrupt or invalid go to ``<target>-skipped`` with their status, under their tokens, too.
+    """
+    target = (target or scratch_path(spark, "phone-pseudonymized")).rstrip("/")
+    phone = _phone(spark, tables_dir)
+    parsed = _parsed(spark, phone, keep=("rowkey", *ops.CALL_CELLS))
+    write_keyed_table(ops.pseudonymized_calls(phone, parsed, secret), target, sources=[table_path(tables_dir, "phone")])
+    skipped = ops.skipped_bundles(parsed).select(ops.hidden_key(secret).alias("rowkey"), "status")
+    skipped.write.mode("errorifexists").parquet(f"{target}-skipped")
+    return spark.read.parquet(target)
+
+
 def split_phone_by_shape(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Classify phone rows by shape and write one table per shape with only its columns.
 

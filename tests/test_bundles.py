@@ -1,6 +1,7 @@
 """Bundle jobs: Spark round trips and brute-force recomputation in plain Python over the sf0.01 tables."""
 
 import datetime
+import hashlib
 import os
 from collections import Counter
 
@@ -179,3 +180,41 @@ def test_unbundling_keeps_a_subscriber_with_an_underscore(spark):
     blob = bytearray(encode_bundle([("177", "20250101000000", "1", "1")]))
     phone = spark.createDataFrame([("a_b_9223370301193975807", blob)], "rowkey string, dayPhone binary")
     assert [r["rowkey"].rsplit("_", 1)[0] for r in ops.unbundle_to_call_rows(ops.parse_bundles(phone)).collect()] == ["a_b"]
+
+
+def test_every_cell_is_kept_or_archived(spark, sf001, tmp_path):
+    target = str(tmp_path / "phone")
+    kept = jobs.expire_old_calls(spark, sf001, target=target)
+    columns = ("name", "age", "dnum", "date", "length", "type", "dayPhone")
+
+    def cells_of(rows):
+        return Counter((r["rowkey"], c, bytes(r[c]) if c == "dayPhone" else r[c]) for r in rows for c in columns if c in r and r[c] is not None)
+
+    archive = cells_of(r.asDict() for r in spark.read.parquet(f"{target}-archive").collect())
+    assert archive and cells_of(r.asDict() for r in kept.collect()) + archive == cells_of(phone_rows(sf001))
+    again = str(tmp_path / "again")
+    (tmp_path / "tables").mkdir()
+    kept.write.parquet(str(tmp_path / "tables" / "phone.parquet"))
+    assert spark_rows(jobs.expire_old_calls(spark, str(tmp_path / "tables"), target=again)) == spark_rows(kept)
+    assert spark.read.parquet(f"{again}-archive").isEmpty()
+
+
+def test_no_number_is_left_in_a_pseudonymized_copy(spark, sf001, tmp_path):
+    target = str(tmp_path / "copy")
+    got = {r["rowkey"]: r for r in jobs.pseudonymize_phone(spark, sf001, secret="s", target=target).collect()}
+
+    def token(number):
+        return hashlib.sha256(f"s{number}".encode()).hexdigest() if number else number
+
+    want, skipped = {}, 0
+    for row in phone_rows(sf001):
+        status, calls = (None, None) if row["dayPhone"] is None else decoded(row["dayPhone"])
+        skipped += status not in (None, VALID)
+        cells = [row[c] for c in ("dnum", "date", "length", "type")]
+        if status == VALID or any(c is not None for c in cells):
+            whose, mark, rest = row["rowkey"].rpartition("_") if "_" in row["rowkey"] else (row["rowkey"], "", "")
+            blob = encode_bundle([(token(c[0]), *c[1:]) for c in calls]) if status == VALID else None
+            want[f"{token(whose)}{mark}{rest}"] = (token(cells[0]), *cells[1:], blob)
+    assert {k: (*[r[c] for c in ("dnum", "date", "length", "type")], None if r["dayPhone"] is None else bytes(r["dayPhone"]))
+            for k, r in got.items()} == want
+    assert spark.read.parquet(f"{target}-skipped").count() == skipped > 0

@@ -150,3 +150,24 @@ def test_reconcile_keeps_a_bundle_whose_key_has_no_day(spark):
          ("186_9223370301193975807", None, None, "177", "20250101000000", "1", "1", None)], PHONE
     )
     assert [tuple(r) for r in reconcile_bundles_with_calls(phone, parse_bundles(phone)).collect()] == [("oddkey", 1, 0, 1, 0)]
+
+
+def test_running_values_go_on_across_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from cellar.operators.ordering import with_running
+
+    rng = random.Random(1)
+    # One group holds most rows, so that it spreads over many partitions.
+    rows = [(rng.choice("aaaaaaaaab"), at, rng.choice([None, None, rng.randrange(9)])) for at in rng.sample(range(10_000), 3_000)]
+    frame = spark.createDataFrame(rows, "name string, at long, value long").repartition(5)
+    swept = with_running(frame, ["at"], ["name"], sums={"total": F.coalesce("value", F.lit(0))}, lasts={"latest": F.col("value")})
+    want, total, latest = set(), {}, {}
+    for name, at, value in sorted(rows, key=lambda r: r[:2]):
+        total[name] = total.get(name, 0) + (value or 0)
+        latest[name] = latest.get(name) if value is None else value
+        want.add((name, at, value, total[name], latest[name]))
+    assert {tuple(r) for r in swept.select("name", "at", "value", "total", "latest").collect()} == want
+    assert frame.limit(0).transform(lambda f: with_running(f, ["at"], ["name"], lasts={"latest": F.col("value")})).isEmpty()
