@@ -74,6 +74,6 @@ def test_bundle_decoding_is_the_python_step(spark, sf001):
 def test_bundles_are_parsed_once(spark, sf0001, job, monkeypatch):
     parsed = []
     parse = bundles.ops.parse_bundles
-    monkeypatch.setattr(bundles.ops, "parse_bundles", lambda phone: parsed.append(1) or parse(phone))
+    monkeypatch.setattr(bundles.ops, "parse_bundles", lambda phone, **more: parsed.append(1) or parse(phone, **more))
     plan = plan_of(job(spark, sf0001))
     assert len(parsed) == 1 and not any(node in plan for node in PYTHON_NODES)
