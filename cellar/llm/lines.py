@@ -96,7 +96,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docu
     runs = LineRuns()
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("key", "doc_id"))
-    drops = (lines.join(runs.repeated(min_documents), "key").where("doc_id != last")
+    # Stored first, so that the join has a stage of its own, where Spark can split a line that very many documents hold.
+    repeated = stored(runs.repeated(min_documents), "repeated-lines")
+    drops = (lines.join(repeated, "key").where("doc_id != last")
              .groupBy("doc_id").agg(F.collect_set("key").alias("dropped_keys")))
     every = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.filter(every, lambda x: (F.length(_stripped(x)) < min_chars)
