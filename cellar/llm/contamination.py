@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,8 +128,10 @@ def _rarest(docs: DataFrame, block: Block) -> Block:
 
     counted = docs.select("text").mapInArrow(run, "size long, entry long, n long").groupBy("size", "entry").agg(F.sum("n"))
     frequency = {size: np.zeros(len(keys), np.int64) for size, (keys, _, _) in block.index.items()}
-    for size, entry, n in counted.collect():  # at most one row for each shingle of the block
-        frequency[size][entry] = n
+    found = counted.toDF("size", "entry", "n").toArrow()  # at most one row for each shingle of the block
+    for size in frequency:
+        own = found.filter(pc.equal(found["size"], size))
+        frequency[size][own["entry"].to_numpy()] = own["n"].to_numpy()
     chosen = {}
     for size, (keys, rows, offsets) in every.items():
         counts = frequency[size][np.searchsorted(block.index[size][0], keys, side="left")]
@@ -195,8 +198,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, bloc
     docs = docs.drop("word_count", "hits", "items").select(
         "*", F.lit(0).cast("long").alias("word_count"), F.array().cast("array<struct<first: long, end: long>>").alias("hits"),
         F.array().cast("array<string>").alias("items"))
+    texts = docs.select("text")
     for k in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == k).toArrow()
         part = Block(rows["item"].to_pylist(), rows["words"].to_pylist(), window)
-        docs = _mark(docs, _rarest(docs, part) if len(part.items) else part)
+        docs = _mark(docs, _rarest(texts, part) if len(part.items) else part)
     return docs
