@@ -97,7 +97,7 @@ def edited_token_counts(docs: DataFrame, edits: Callable[[str], list[tuple[int,
     """(doc_id, n_tokens_before, n_tokens, n_edits, n_chars_encoded) per row of ``docs`` (doc_id, text).
 
     ``edits`` gives the spans to replace in a text; ``n_chars_encoded`` is what had to be encoded again for them.  NULL is an
-    empty text.  ``path`` is as for encoding.
+    empty text.  Every row gets its counts, also repeated ones; no rows give none.  ``path`` is as for encoding.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,3 +27,12 @@ def test_documents(spark):
     rows = edited_token_counts(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
     assert rows[0].n_edits == 2 == len(personal_data(text)) and rows[0].n_chars_encoded < 800
     assert [tuple(r) for r in rows[1:]] == [(2, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
+
+
+def test_odd_documents(spark):
+    text = "words and words. " * 60_000
+    rows = [(1, text, 9), (1, "a b", 9), (1, "a b", 9), (None, "a b", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
+    out = edited_token_counts(docs).collect()
+    assert len(out) == 4 and [r.n_tokens for r in out[1:]] == [2, 2, 2] and out[0].n_tokens == out[0].n_tokens_before > 180_000
+    assert edited_token_counts(docs.limit(0)).collect() == []

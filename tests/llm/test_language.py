@@ -29,3 +29,5 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in language.identified_documents(docs, docs.limit(0)).collect()} == {"und"}
     assert {r.lang_pred for r in language.identified_documents(docs, docs.where("lang = 'de'")).collect()} == {"und", "de"}
     assert language.identified_documents(docs.limit(0), docs).collect() == []
+    twice = language.identified_documents(docs.unionAll(docs), docs).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in twice) == sorted((r.doc_id, r.lang_pred) for r in out.values() for _ in range(2))

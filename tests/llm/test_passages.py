@@ -33,3 +33,15 @@ def test_removal_equals_plain_search(spark):
 
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_strings_of_the_usual_length(spark):
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passages = [some(n) for n in (399, 400, 401, 900)]
+    # A digit on either side of a passage ends what its texts share.
+    texts = [f"{some(rng.randrange(500))}{i}{p}{i}{some(rng.randrange(500))}" for p in passages for i in range(4)] + [some(2_000) for _ in range(4)]
+    rows = without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows)
+    assert got == [(i, *r) for i, r in enumerate(brute([t.encode() for t in texts], 400))]
+    assert [r[3] > 0 for r in got] == [False] * 4 + [True] * 12 + [False] * 4

@@ -19,3 +19,11 @@ def test_stages(spark, data_root):
 def test_odd_rows(spark, data_root):
     tables = os.path.join(data_root, "odd")
     assert corpus_pipeline.run(spark, tables).where("token_ids IS NULL").count() == 0
+
+
+def test_no_documents(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, tables)
+        assert docs.count() == 0, name
