@@ -6,8 +6,9 @@ The join is exact and never compares all members of a group:
 2. A set with too many shingles of its own can't reach the threshold.  That is counted over a fixed part of the hash
    range, which most sets don't pass; only the rest go on with all their shingles.
 3. Shingles are ordered by rarity.  Two similar sets share one of their first few shingles.
-4. That order is cut into fragments.  The sum of the smaller shingle counts per fragment bounds the overlap of a pair.
-   The overlaps themselves are counted in groups of their own for each part of the order, and then added up per pair.
+4. The order of hashes is cut into fragments.  The sum of the smaller shingle counts per fragment bounds the overlap of a
+   pair.  (Fragments of the order of rarity would bound less: unlike texts have as many rare shingles.)  The overlaps
+   themselves are counted in groups of their own for each part of the order, and then added up per pair.
 5. First each set is compared only with one other: of the sets with the fewest shingles of their own, as a text has
    that the others were copied from, the one it shares most of its first shingles with.  What is then connected needs
    no more comparisons; all other pairs that the bounds allow are counted.
@@ -107,23 +108,22 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     ``first`` holds (shingle, place); places count the set's own shingles, which are the rarest.
     """
     each = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    # The number of sets that hold a shingle, then the first half of its hash, as one number.
-    place = F.shiftleft(F.least("sets", F.lit((1 << 31) - 1)), 32) + F.shiftright("shingle", 32) + F.lit(1 << 31)
-    shared = stored(each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle", place.alias("rarity")), "shared-shingles")
-    found = shared.agg(F.percentile_approx("rarity", [k / FRAGMENTS for k in range(1, FRAGMENTS)], 1_000)).first()[0]
-    cuts = np.array(found or [0] * (FRAGMENTS - 1))
-    rows = (each.join(shared, "shingle").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("rarity", "shingle"))).alias("shared"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    rows = (each.join(shared, "shingle").groupBy("set_id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).getField("shingle").alias("shared"))
             .where(F.col("n") - F.size("shared") <= _may_differ(F.col("n"), percent))
-            .select("set_id", "n", "shared.shingle", (_may_differ(F.col("n"), percent) + 1).cast("long").alias("end"), "shared.rarity"))
+            .select("set_id", "n", "shared", (_may_differ(F.col("n"), percent) + 1).cast("long").alias("end")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length()))
         for batch in batches:
             fragments, counts, alone, first = [], [], [], []
-            for n, shared, end, rarity in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 4))):
+            for n, shared, end in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 shared = np.array(shared, np.int64)
                 own = n - len(shared)
                 alone.append(own)
-                parts = np.split(shared, np.searchsorted(np.array(rarity, np.int64), cuts))
+                ordered = np.sort(shared.view(np.uint64))
+                parts = [x.view(np.int64) for x in np.split(ordered, np.searchsorted(ordered, cuts))]
                 fragments.append(parts)
                 counts.append([len(x) for x in parts])
                 first.append([{"shingle": s, "place": own + i} for i, s in enumerate(shared[:end - own].tolist())])
