@@ -25,8 +25,8 @@ from cellar.llm.words import SLICE_BYTES, mix, span_hashes
 ORDER = 5
 #: N-grams of a model that every task may hold, at 16 bytes each; larger models are joined.
 HELD = 4_000_000
-#: N-grams that a task counts before it passes them on.
-COUNTED = 1_000_000
+#: N-grams that a task counts before it passes them on, and that it takes of a model when that is computed.
+COUNTED, GRAMS_PER_TASK = 1_000_000, 100_000
 #: A text is rejected beyond ``MARGIN`` times the perplexity that this part of a language's trusted texts stays below.
 QUANTILE, MARGIN = 0.99, 1.25
 
@@ -67,15 +67,25 @@ def keys(grams: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams of ``texts``, each once, which of them begins at each place, and the text it lies in (-1: in two)."""
+def _places(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that lie within one of ``texts``, one in each row, and where those of each text begin (one more entry)."""
     codes, ends = symbols(texts)
-    n = max(0, len(codes) - ORDER + 1)
-    every = np.lib.stride_tricks.sliding_window_view(codes, ORDER) if n else np.zeros((0, ORDER), np.uint32)
-    text = np.searchsorted(ends, np.arange(n), side="right")
-    text[np.searchsorted(ends, np.arange(n) + ORDER - 1, side="right") != text] = -1
+    if len(codes) < ORDER:
+        return np.zeros((0, ORDER), np.uint32), np.zeros(len(texts) + 1, np.int64)
+    whole = np.ones(len(codes) - ORDER + 1, bool)
+    for k in range(1, ORDER):
+        cut = ends[:-1] - k
+        whole[cut[(cut >= 0) & (cut < len(whole))]] = False
+    every = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
+    before = np.concatenate([[0], np.cumsum(whole)])
+    return every[whole], before[np.minimum(np.concatenate([[0], ends]), len(whole))]
+
+
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of ``texts``, each once, and for each place which of them begins there and in which text."""
+    every, first = _places(texts)
     _, at, which = np.unique(keys(every), return_index=True, return_inverse=True)
-    return np.ascontiguousarray(every[at]), which, text
+    return np.ascontiguousarray(every[at]), which, np.repeat(np.arange(len(texts)), np.diff(first))
 
 
 def _slices(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[str, np.ndarray, list[str]]]:
@@ -106,9 +116,8 @@ def _counts(trusted: DataFrame) -> DataFrame:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for lang, _, texts in _slices(batch.column(0), batch.column(1)):
-                grams, which, text = _grams(texts)
-                n = np.bincount(which[text >= 0], minlength=len(grams))
-                held.setdefault(lang, []).append((grams[n > 0], n[n > 0]))
+                grams, which, _ = _grams(texts)
+                held.setdefault(lang, []).append((grams, np.bincount(which, minlength=len(grams))))
                 if sum(len(g) for g, _ in held[lang]) > COUNTED:
                     held[lang] = [merged(held[lang])]
                     if len(held[lang][0][0]) > COUNTED // 2:
@@ -128,9 +137,11 @@ def language_model(counts: DataFrame) -> DataFrame:
     characters alike.
     """
     level = {ORDER: stored(counts, "language-counts")}
+    # A model is much smaller than its texts, and so is the number of tasks that it needs.
+    tasks = level[ORDER].count() // GRAMS_PER_TASK + 1
     for k in range(ORDER - 1, 0, -1):
         # How many different characters an n-gram follows tells more of it than how often it occurs.
-        level[k] = stored(level[k + 1].groupBy("lang", F.right("gram", F.lit(k)).alias("gram")).agg(F.count("*").alias("n")), "language-counts")
+        level[k] = stored(level[k + 1].groupBy("lang", F.right("gram", F.lit(k)).alias("gram")).agg(F.count("*").alias("n")).coalesce(tasks), "language-counts")
     model = shorter = before = None
     for k in range(1, ORDER + 1):
         times = [F.count_if(F.col("n") == i).alias(f"t{i}") for i in (1, 2, 3, 4)]
@@ -144,7 +155,7 @@ def language_model(counts: DataFrame) -> DataFrame:
         contexts = grams.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
         known = grams.join(contexts, ["lang", "context"])
         lower = known.withColumn("q", F.lit(1 / CHARACTERS)) if k == 1 else known.join(shorter.toDF("lang", "end", "q"), ["lang", "end"])
-        shorter = stored(lower.select("lang", "gram", ((F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * F.col("q")).alias("p")),
+        shorter = stored(lower.select("lang", "gram", ((F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * F.col("q")).alias("p")).coalesce(tasks),
                          "language-level")
         rests = contexts.select("lang", F.col("context").alias("gram"), "rest")
         if k == 1:
@@ -153,7 +164,7 @@ def language_model(counts: DataFrame) -> DataFrame:
             # What a text begins with is a context, though it follows nothing.
             model = model.unionAll(before.join(rests, ["lang", "gram"], "full_outer").select("lang", "gram", "p", "rest"))
         before = shorter
-    return stored(model.unionAll(before.select("lang", "gram", "p", F.lit(None).cast("double"))), "language-model")
+    return stored(model.unionAll(before.select("lang", "gram", "p", F.lit(None).cast("double"))).coalesce(tasks), "language-model")
 
 
 def _numbered(model: DataFrame) -> DataFrame:
@@ -173,11 +184,26 @@ def _numbered(model: DataFrame) -> DataFrame:
 
 
 class Model:
-    """One language's n-grams, sorted by key."""
+    """One language's n-grams, sorted by key, and a table that finds most of them in one step."""
 
     def __init__(self, key: np.ndarray, p: np.ndarray, rest: np.ndarray):
         order = np.argsort(key)
         self.key, self.p, self.rest = key[order], p[order], rest[order]
+        self.slot = np.int64((1 << (2 * len(key)).bit_length()) - 1)
+        known = np.flatnonzero(~np.isnan(self.p))
+        self.slot_key, self.slot_p = np.zeros(self.slot + 1, np.int64), np.full(self.slot + 1, np.nan, np.float32)
+        self.slot_key[self.key[known] & self.slot], self.slot_p[self.key[known] & self.slot] = self.key[known], self.p[known]
+
+    def means(self, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Mean logarithm of the probabilities in each text, whose n-grams begin at ``first``; NaN for none."""
+        key = keys(grams).view(np.int64)
+        slot = key & self.slot
+        logs = np.where(self.slot_key[slot] == key, self.slot_p[slot], np.nan).astype(np.float64)
+        missed = np.flatnonzero(np.isnan(logs))
+        _, at, which = np.unique(key[missed], return_index=True, return_inverse=True)
+        logs[missed] = self.log_probabilities(grams[missed[at]])[which]
+        total, n = np.concatenate([[0.0], np.cumsum(logs)])[first], np.diff(first)
+        return np.where(n > 0, np.diff(total) / np.maximum(n, 1), np.nan)
 
     def _find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = keys(grams).view(np.int64)
@@ -210,11 +236,7 @@ def _looked_up(docs: DataFrame, model: DataFrame) -> DataFrame:
             out = np.full(batch.num_rows, np.nan)
             for lang, own, texts in _slices(batch.column(lang_at), batch.column(text_at)):
                 if lang in models:
-                    grams, which, text = _grams(texts)
-                    whole = text >= 0
-                    n = np.bincount(text[whole], minlength=len(texts))
-                    total = np.bincount(text[whole], models[lang].log_probabilities(grams)[which[whole]], minlength=len(texts))
-                    out[own] = np.where(n > 0, np.exp(-total / np.maximum(n, 1)), np.nan)
+                    out[own] = np.exp(-models[lang].means(*_places(texts)))
             yield pa.record_batch([*batch.columns, pa.array(out, from_pandas=True)], [*names, "perplexity"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("perplexity", T.DoubleType())]))
@@ -227,7 +249,7 @@ def _joined(docs: DataFrame, model: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, own, texts in _slices(batch.column(1), batch.column(2)):
                 grams, which, text = _grams(texts)
-                pair, n = np.unique((text * max(1, len(grams)) + which)[text >= 0], return_counts=True)
+                pair, n = np.unique(text * max(1, len(grams)) + which, return_counts=True)
                 strings = grams.view(f"<U{ORDER}").ravel()[pair % max(1, len(grams))]
                 row = batch.column(0).take(pa.array(own[pair // max(1, len(grams))]))
                 yield pa.record_batch([row, pa.array([lang] * len(n), pa.string()), pa.array(strings.tolist(), pa.string()), pa.array(n)],
