@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.common import any_not_null
-from cellar.functions.keys import MAX_LONG, call_key, holder, key_millis, key_subscriber, reverse_time_key
+from cellar.functions.keys import call_key, holder, key_millis, key_subscriber, reverse_time_key
 from cellar.functions.text import call_detail_line, call_short_line
 from cellar.functions.times import DEFAULT_ZONE, compact_time_to_millis, local_day
 from cellar.operators.cells import latest_cells
@@ -159,55 +159,46 @@ def frequent_contacts(records: DataFrame, k: int = 5) -> DataFrame:
     return counts.withColumn("pos", rank).where(F.col("pos") <= k).select("pnum", "pos", "dnum", "n_calls")
 
 
-# Width of the time buckets that turn a period join into an equi-join.
-PERIOD_BUCKET_MS = 86_400_000
+# Consecutive calls of a list that requests are joined with at once.
+BLOCK_CALLS = 1000
 
 
 def period_statements(requests: DataFrame, phone: DataFrame, zone: str = DEFAULT_ZONE,
-                      bucket_ms: int = PERIOD_BUCKET_MS) -> DataFrame:
+                      block_calls: int = BLOCK_CALLS) -> DataFrame:
     """Every request's stored calls in its period, numbered newest first per request.
 
-    ``requests`` has ``request_id, pnum, from_date, to_date, type`` (type NULL
-    for all calls).  A range join of requests to key ranges would pair every
-    request with every call row of its subscriber; instead both sides are cut
-    into fixed time buckets and joined on ``(pnum, bucket)``, and the exact key
-    range is applied to the matched pairs.  A request's buckets are clamped to those
-    between its subscriber's first and last call, so a period of many years costs no
-    more rows than that.  Requests with an invalid bound or an empty period give nothing.
+    ``requests`` has ``request_id`` (unique), ``pnum, from_date, to_date, type`` (type NULL
+    for all calls).  Many requests can ask for the same calls, so the answers may be far larger
+    than both tables; they are neither shuffled nor stored here.  Instead the calls are numbered
+    once for each subscriber and type asked for, and the same pass finds where every period begins
+    and ends among them.  A request then takes its calls from that list by number, in blocks of
+    ``block_calls``.  Requests with an invalid bound or an empty period give nothing.
     """
-    bucket = F.floor(key_millis("rowkey") / bucket_ms)
-    spans = (call_rows(phone).select(key_subscriber("rowkey").alias("r_pnum"), bucket.alias("bucket")).where("r_pnum IS NOT NULL")
-             .groupBy("r_pnum").agg(F.min("bucket").alias("oldest"), F.max("bucket").alias("newest")))
-    first = F.greatest(F.floor(F.col("from_ms") / bucket_ms), F.col("oldest"))
-    last = F.least(F.floor(F.col("to_ms") / bucket_ms), F.col("newest"))
-    req = (
-        requests.select(
-            "request_id",
-            F.col("pnum").alias("r_pnum"),
-            F.col("type").alias("r_type"),
-            compact_time_to_millis("from_date", zone).alias("from_ms"),
-            compact_time_to_millis("to_date", zone).alias("to_ms"),
-        )
-        .where(F.col("from_ms").isNotNull() & F.col("to_ms").isNotNull() & (F.col("from_ms") < F.col("to_ms")))
-        .withColumn("low", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("to_ms")).cast("string")))
-        .withColumn("high", F.concat(F.col("r_pnum"), F.lit("_"), (F.lit(MAX_LONG) - F.col("from_ms")).cast("string")))
-        .join(spans, "r_pnum")
-        .withColumn("bucket", F.explode(F.when(first <= last, F.sequence(first, last))))
-    )
-    rows = (
-        call_rows(phone)
-        .select("rowkey", *CALL_CELLS)
-        .withColumn("pnum", key_subscriber("rowkey"))
-        .withColumn("bucket", bucket)
-        .where(F.col("pnum").isNotNull() & F.col("bucket").isNotNull())
-    )
-    matched = (
-        req.join(rows, (req["r_pnum"] == rows["pnum"]) & (req["bucket"] == rows["bucket"]))
+    spark = phone.sparkSession
+    from_ms, to_ms = compact_time_to_millis("from_date", zone), compact_time_to_millis("to_date", zone)
+    low, high = period_bounds(F.col("pnum"), F.col("from_date"), F.col("to_date"), zone)
+    asked = requests.where(from_ms < to_ms).select(
+        "request_id", "pnum", F.col("type").alias("r_type"), F.coalesce(F.concat(F.lit("="), "type"), F.lit("")).alias("list"),
+        low.alias("low"), high.alias("high"))
+    lists = asked.groupBy("pnum", "list", "r_type").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    calls = (
+        call_rows(phone).select("rowkey", *CALL_CELLS, key_subscriber("rowkey").alias("pnum")).join(lists, "pnum")
         .where((F.col("rowkey") >= F.col("low")) & (F.col("rowkey") < F.col("high")))
         .where(F.col("r_type").isNull() | F.col("type").isNull() | (F.col("type") == F.col("r_type")))
-        .select("request_id", "rowkey", *CALL_CELLS)
+        .select("pnum", "list", "rowkey", F.lit(1).alias("is_call"), *CALL_CELLS)
     )
-    return with_position(matched, ["rowkey"], group=["request_id"], name="pos", dtype="int")
+    bounds = asked.select("pnum", "list", F.explode(F.array("low", "high")).alias("rowkey"), F.lit(0).alias("is_call"), "request_id")
+    # A bound comes before a call of the same key, so its count is that of the calls with smaller keys.
+    listed = with_running(calls.unionByName(bounds, allowMissingColumns=True), ["rowkey", "is_call"], ["pnum", "list"],
+                          sums={"n": F.col("is_call").cast("bigint")})
+    spans = (listed.where("is_call = 0").groupBy("request_id", "pnum", "list").agg(F.min("n").alias("before"), F.max("n").alias("upto"))
+             .where("before < upto")
+             .withColumn("block", F.explode(F.sequence(F.expr(f"before div {block_calls}"), F.expr(f"(upto - 1) div {block_calls}")))))
+    # A given number of partitions stays as it is: small as the blocks are, their answers may be many.
+    blocks = (listed.where("is_call = 1").drop("request_id").withColumn("block", F.expr(f"(n - 1) div {block_calls}"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pnum", "list", "block"))
+    return (blocks.join(spans, ["pnum", "list", "block"]).where("n > before AND n <= upto")
+            .select("request_id", "rowkey", *CALL_CELLS, (F.col("n") - F.col("before")).cast("int").alias("pos")))
 
 
 def format_call_lines(phone: DataFrame) -> DataFrame:

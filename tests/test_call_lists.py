@@ -1,12 +1,14 @@
 """Lists over stored and delivered calls; the rows are made up and the expected ones worked out by hand."""
 
 import datetime
+from pathlib import Path
 
 from cellar.functions.keys import MAX_LONG
 from cellar.operators.bundles import all_stored_calls, parse_bundles
 from cellar.operators.calls import calls_of_type, frequent_contacts, number_spellings, overlapping_calls, period_statements
 from cellar.operators.cells import cell_history, compared_rows
 from cellar.operators.contacts import contact_sketches, contacts_in_spans
+from cellar.sources.storage import checkpoint_dir
 
 PHONE = "rowkey string, dnum string, date string, length string, type string, dayPhone binary"
 
@@ -43,6 +45,34 @@ def test_period_of_many_years_finds_its_calls(spark):
     assert period_statements(requests, phone.where("false")).count() == 0
 
 
+REQUESTS = "request_id long, pnum string, from_date string, to_date string, type string"
+
+
+def test_statements_number_calls_across_blocks(spark):
+    start, kinds = 1_740_801_600_000, ["1", "0", None, "1", "0"]  # 12:00:00 on 2025-03-01 at UTC+08:00, newest last
+    rows = [(f"1_{MAX_LONG - start - 1000 * i}", str(i), None, None, kind, None) for i, kind in enumerate(kinds)]
+    requests = [(1, "1", "20250301000000", "20250302000000", None), (2, "1", "20250301000000", "20250302000000", "1"),
+                (3, "1", "20250301120000", "20250301120003", None), (4, "1", "20250301120000", "20250301120003", "0"),
+                (5, "1", "20250301000000", "20250302000000", "9"), (6, "1", "20250302000000", "20250301000000", None), (7, "2", "20250301000000", "20250302000000", None)]
+    got = {}
+    for r in sorted(period_statements(spark.createDataFrame(requests, REQUESTS), spark.createDataFrame(rows, PHONE), block_calls=2).collect()):
+        got.setdefault(r.request_id, []).append((r.pos, r.dnum))
+    got = {k: [dnum for _, dnum in sorted(v)] for k, v in got.items() if sorted(pos for pos, _ in v) == list(range(1, len(v) + 1))}
+    assert got == {1: ["4", "3", "2", "1", "0"], 2: ["3", "2", "0"], 3: ["3", "2", "1"], 4: ["2", "1"], 5: ["2"]}
+
+
+def test_statements_store_calls_but_not_answers(spark):
+    def stored():
+        folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    phone = spark.range(300).selectExpr(f"concat('1_', {MAX_LONG - 1_740_801_600_000} - id) AS rowkey", "'a' AS dnum", "'b' AS date", "'c' AS length", "'1' AS type")
+    requests = spark.range(300).selectExpr("id AS request_id", "'1' AS pnum", "'20250101000000' AS from_date", "'20250401000000' AS to_date", "string(NULL) AS type")
+    before = stored()
+    assert period_statements(requests, phone).count() == 90_000
+    assert 0 < stored() - before < 100_000
+
+
 def test_cell_versions_and_comparison(spark):
     base = spark.createDataFrame([("k", "old"), ("n", None)], "rowkey string, name string")
     puts = spark.createDataFrame([("k", 5, "b"), ("k", 5, "a"), ("k", 5, "b"), ("k", 9, ""), ("k", 7, None)], "rowkey string, seq long, name string")
