@@ -80,32 +80,23 @@ def bundle_from_hex(entries: ColumnOrName) -> Column:
     return F.when(~F.exists(entries, lambda e: e.isNull()), F.unhex(F.array_join(entries, "")))
 
 
-def call_hex(dnum: ColumnOrName, date: ColumnOrName, length: ColumnOrName,
-             type_: ColumnOrName) -> Column:
-    """Hex of one call body: the four string fields in order; NULL if any is NULL."""
-    fields = [
-        length_delimited_hex(key, F.hex(F.encode(col(value), "UTF-8")))
-        for key, value in zip(CALL_FIELD_KEYS, (dnum, date, length, type_))
-    ]
-    return F.concat(*fields)
-
-
 def encode_calls(calls: ColumnOrName) -> Column:
     """Bundle bytes of an ``array<struct<dnum,date,length,type>>`` column, in list order.
 
     NULL when the list is NULL or any call has a NULL field; ``''`` fields and an
-    empty list are fine.  This list-level form evaluates inside a lambda; bulk
-    jobs use :func:`with_call_hex` on rows before grouping instead.
+    empty list are fine.  Field bytes, call bodies and entries are each a list of
+    their own: a payload is named several times where it is measured, and would be
+    built anew each time if it weren't finished before.  Jobs that have calls as
+    rows use :func:`with_call_hex` before grouping instead.
     """
     calls = col(calls)
-
-    def one(c: Column) -> Column:
-        return length_delimited_hex(BUNDLE_CALL_KEY, call_hex(c["dnum"], c["date"], c["length"], c["type"]))
-
+    fields = F.transform(calls, lambda c: F.struct(*[F.hex(F.encode(c[f], "UTF-8")).alias(f) for f in CALL_FIELDS]))
+    bodies = F.transform(fields, lambda h: F.concat(*[length_delimited_hex(k, h[f]) for k, f in zip(CALL_FIELD_KEYS, CALL_FIELDS)]))
+    entries = F.transform(bodies, lambda body: length_delimited_hex(BUNDLE_CALL_KEY, body))
     has_null = F.exists(
         calls, lambda c: c["dnum"].isNull() | c["date"].isNull() | c["length"].isNull() | c["type"].isNull()
     )
-    return F.when(~has_null, F.unhex(F.array_join(F.transform(calls, one), "")))
+    return F.when(~has_null, F.unhex(F.array_join(entries, "")))
 
 
 # --------------------------------------------------------------------------

@@ -378,9 +378,11 @@ def pseudonymized_calls(phone: DataFrame, parsed: DataFrame, secret: str) -> Dat
     ``dayPhone``, which is NULL for bundles that aren't valid.
     """
     hidden = F.transform("calls", lambda c: F.struct(number_token(c["dnum"], secret).alias("dnum"), *[c[f].alias(f) for f in CALL_FIELDS[1:]]))
-    bundled = parsed.withColumn("calls", hidden).select("rowkey", *CALL_CELLS, encode_calls("calls").alias("dayPhone"))
-    plain = phone.where(F.col("dayPhone").isNull()).select("rowkey", *CALL_CELLS, "dayPhone")
-    rows = bundled.unionByName(plain).where(any_not_null(*CALL_CELLS, "dayPhone"))
+    # Rows are chosen before their bundles are encoded: a test of the result would encode them twice.
+    held = parsed.where((F.col("status") == VALID) | any_not_null(*CALL_CELLS))
+    bundled = held.withColumn("calls", hidden).select("rowkey", *CALL_CELLS, encode_calls("calls").alias("dayPhone"))
+    plain = phone.where(F.col("dayPhone").isNull() & any_not_null(*CALL_CELLS)).select("rowkey", *CALL_CELLS, "dayPhone")
+    rows = bundled.unionByName(plain)
     return rows.select(hidden_key(secret).alias("rowkey"), number_token(F.col("dnum"), secret).alias("dnum"), *CALL_CELLS[1:], "dayPhone")
 
 

@@ -77,3 +77,8 @@ def test_bundles_are_parsed_once(spark, sf0001, job, monkeypatch):
     monkeypatch.setattr(bundles.ops, "parse_bundles", lambda phone, **more: parsed.append(1) or parse(phone, **more))
     plan = plan_of(job(spark, sf0001))
     assert len(parsed) == 1 and not any(node in plan for node in PYTHON_NODES)
+
+
+def test_pseudonymized_bundles_are_encoded_once(phone):
+    plan = plan_of(bundles.ops.pseudonymized_calls(phone, bundles.ops.parse_bundles(phone, keep=("rowkey", *bundles.ops.CALL_CELLS)), "s"))
+    assert plan.count("unhex(") == 1 and plan.count("encode(") == 4
